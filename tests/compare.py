@@ -36,8 +36,12 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    return v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
 def _key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if _is_null(v):
         return (0, "")
     if isinstance(v, float):
         return (1, f"{v:.6g}")
@@ -56,8 +60,7 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: fl
     loose = loose or {}
     for rg, re_ in zip(rows_g, rows_e):
         for c, a, b in zip(cols, rg, re_):
-            a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-            b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+            a_null, b_null = _is_null(a), _is_null(b)
             if a_null or b_null:
                 assert a_null and b_null, (c, a, b, rg, re_)
             elif isinstance(a, float) or isinstance(b, float):

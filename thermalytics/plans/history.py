@@ -91,3 +91,11 @@ def history_projection(samples: DataFrame) -> DataFrame:
                           "gpu_temperature", "cpu_temperature", "gpu_load", "board_power_draw",
                           "memory_used", "system_memory_used", "gpu_clock", "memory_clock",
                           *alerts.ALERT_COLUMNS)
+
+
+def nightly_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly batch: overwrite the four reports and the summary, return the summary."""
+    from thermalytics.session import run_folder
+    from thermalytics.sinks.reports import write_reports
+
+    return write_reports(_samples(spark, root), run_folder(spark, "nightly-reports"))
