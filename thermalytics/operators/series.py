@@ -171,7 +171,10 @@ def smoothed_histogram(points: DataFrame, widths: dict[str, float] | None = None
     """Histogram of per-window means: how many windows fall in each bucket."""
     widths = widths or SMOOTHED_WIDTHS
     means = downsample(points.filter(F.col("field").isin(list(widths))), every)
-    return (means.select(*SERIES, bucket_of(F.col("value"), _field_width(widths)).alias("bucket"))
+    # A mean's last bits depend on summation order; rounding to 9 places keeps
+    # a mean that sits on a bucket edge in the same bucket on every run.
+    mean = F.round(F.col("value"), 9)
+    return (means.select(*SERIES, bucket_of(mean, _field_width(widths)).alias("bucket"))
             .groupBy(*SERIES, "bucket").agg(F.count(F.lit(1)).alias("windows")))
 
 

@@ -50,3 +50,17 @@ def compare_weekday_weekend(spark: SparkSession, root: str) -> DataFrame:
 def compare_before_after(spark: SparkSession, root: str) -> DataFrame:
     """GPU temperature percentiles before and after the cut-over date."""
     return health.compare_before_after(_samples(spark, root), CUT_OVER)
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per device linear temperature model on load and power, with held-out accuracy."""
+    from thermalytics.operators.forecast import temperature_forecast as forecast
+
+    return forecast(_samples(spark, root))
+
+
+def throttling_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches where a busy GPU's clock drops while temperature or power is at its limit."""
+    from thermalytics.operators.throttling import throttling_episodes as episodes
+
+    return episodes(_samples(spark, root))

@@ -10,5 +10,5 @@ WITH p AS (
   SELECT device_id, field, time_bucket(INTERVAL 1 MINUTE, ts) AS wstart, avg(value) AS mean FROM p
   WHERE field IN (SELECT field FROM widths) GROUP BY ALL
 )
-SELECT device_id, field, CAST(floor(mean / w) * w AS DOUBLE) AS bucket, CAST(count(*) AS BIGINT) AS windows
+SELECT device_id, field, CAST(floor(round(mean, 9) / w) * w AS DOUBLE) AS bucket, CAST(count(*) AS BIGINT) AS windows
 FROM m JOIN widths USING (field) GROUP BY ALL

@@ -25,15 +25,14 @@ def _to_lines(files: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str, glob: str = "*.txt*") -> DataFrame:
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).text(path))
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .text(path, wholetext=True))
     return _to_lines(files.select("value", "_metadata"))
 
 
 def stream_log_files(spark: SparkSession, path: str, glob: str = "*.txt*",
                      max_files: int | None = None) -> DataFrame:
-    reader = (spark.readStream.option("wholetext", True).option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", True))
+    reader = spark.readStream.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _to_lines(reader.text(path).select("value", "_metadata"))
+    return _to_lines(reader.text(path, wholetext=True).select("value", "_metadata"))
