@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermalytics.catalog import READING_COLUMNS
 from thermalytics.operators import logparse as L
 from thermalytics.operators import messages as M
-from thermalytics.session import run_folder, table_path, use_utc
+from thermalytics.session import run_folder, spread, table_path, use_utc
 from thermalytics.sources.samples import read_samples
 
 SAMPLE_COLUMNS = ["device_id", "session_id", "seq", "ts", *READING_COLUMNS]
@@ -16,7 +16,7 @@ SAMPLE_COLUMNS = ["device_id", "session_id", "seq", "ts", *READING_COLUMNS]
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(root, "sensor_messages"))
+    return spread(spark.read.parquet(table_path(root, "sensor_messages")))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
     """History, log and topic samples stacked by column name."""
     history = read_samples(spark, root).withColumn("source", F.lit("history"))
-    logs = L.log_samples(spark.read.parquet(table_path(root, "log_lines"))).withColumn(
+    logs = L.log_samples(spread(spark.read.parquet(table_path(root, "log_lines")))).withColumn(
         "source", F.lit("log"))
     topic = (M.decoded_samples(_messages(spark, root))
              .select("device_id", F.col("offset").alias("seq"), "ts", *READING_COLUMNS)

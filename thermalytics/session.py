@@ -52,3 +52,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a stored table under a data root."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    session's parallelism) when a scan yields fewer.
+
+    Parsing text is CPU-bound, and a small table stored as one Parquet row
+    group is read by a single task.  Large inputs already scan as many splits
+    and pass through unchanged, so no shuffle is added where it would not pay.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +33,28 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
 
 def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
                   key: Sequence[str] = POINT_KEY, order: str = "write_seq") -> None:
-    """Merge ``batch`` into the store at ``store``; the greatest ``order`` wins."""
-    batch = batch.withColumn("date", F.to_date("ts"))
-    cols = batch.columns
-    existing = read_store(spark, store)
-    if existing is not None:
-        touched = batch.select(*PARTITIONS).distinct()
-        current = existing.join(touched, list(PARTITIONS), "left_semi").select(*cols)
-        merged = current.unionByName(batch)
-    else:
-        merged = batch
-    keep = [c for c in cols if c not in key]
-    resolved = (merged.groupBy(*key).agg(F.max_by(F.struct(*keep), F.col(order)).alias("_r"))
-                .select(*key, "_r.*").select(*cols))
-    staging = run_folder(spark, "point-store-staging")
-    resolved.write.partitionBy(*PARTITIONS).parquet(staging)
+    """Merge ``batch`` into the store at ``store``; the greatest ``order`` wins.
+
+    The batch is persisted (memory, spilling to disk) while it is read for the
+    touched partitions and for the merge, so its lineage runs once.
+    """
+    batch = batch.withColumn("date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cols = batch.columns
+        existing = read_store(spark, store)
+        if existing is not None:
+            touched = batch.select(*PARTITIONS).distinct()
+            current = existing.join(touched, list(PARTITIONS), "left_semi").select(*cols)
+            merged = current.unionByName(batch)
+        else:
+            merged = batch
+        keep = [c for c in cols if c not in key]
+        resolved = (merged.groupBy(*key).agg(F.max_by(F.struct(*keep), F.col(order)).alias("_r"))
+                    .select(*key, "_r.*").select(*cols))
+        staging = run_folder(spark, "point-store-staging")
+        resolved.write.partitionBy(*PARTITIONS).parquet(staging)
+    finally:
+        batch.unpersist()
     staged = spark.read.parquet(staging).select(*cols)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(store))

@@ -21,6 +21,7 @@ from thermalytics.operators.series import hourly_rollup
 from thermalytics.sinks.archive import write_record_archive
 from thermalytics.sinks.point_store import read_store, upsert_points
 from thermalytics.sinks.topic import publish
+from thermalytics.session import spread
 
 
 def _file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
     """Ingest the log files of one micro-batch into the stores under ``out``."""
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = spread(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         samples = L.log_samples(lines, keep_path=True).persist(StorageLevel.MEMORY_AND_DISK)
         results = _file_results(lines, samples).persist(StorageLevel.MEMORY_AND_DISK)
