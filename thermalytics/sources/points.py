@@ -19,15 +19,21 @@ def read_point_writes(spark: SparkSession, root: str, table: str = "metric_point
     return spark.read.parquet(table_path(root, table))
 
 
-def current_points(writes: DataFrame, order: str = "write_seq") -> DataFrame:
-    """One row per point key: the write with the highest ``order`` value.
+def current_points(writes: DataFrame, order: str = "write_seq",
+                   with_loader: bool = False) -> DataFrame:
+    """One row per point key: the value (and, on request, the loader) of the
+    write with the highest ``order`` value, and that value as ``write_seq``.
 
     A partial-then-final aggregation keyed by the full point key; no key holds
-    more than the rewrites of one second, so no task sees a hot group.
+    more than the rewrites of one second, so no task sees a hot group.  Value
+    and order are fixed-width, so Spark aggregates them in a hash map.
     """
-    keep = [c for c in ("value", "loader", "write_seq") if c in writes.columns]
-    latest = F.max_by(F.struct(*keep), F.col(order)).alias("_w")
-    return writes.groupBy(*POINT_KEY).agg(latest).select(*POINT_KEY, "_w.*")
+    o = F.col(order)
+    aggs = [F.max_by("value", o).alias("value")]
+    if with_loader:
+        aggs.append(F.max_by("loader", o).alias("loader"))
+    aggs.append(F.max(o).alias("write_seq"))
+    return writes.groupBy(*POINT_KEY).agg(*aggs)
 
 
 def read_points(spark: SparkSession, root: str, table: str = "metric_points") -> DataFrame:
