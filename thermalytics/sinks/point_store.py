@@ -36,10 +36,15 @@ def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
     """Merge ``batch`` into the store at ``store``; the greatest ``order`` wins.
 
     The batch is persisted (memory, spilling to disk) while it is read for the
-    touched partitions and for the merge, so its lineage runs once.
+    touched partitions and for the merge, so its lineage runs once.  Rows are
+    rebalanced by the store's partition columns before writing: the adaptive
+    planner packs small dates into one file and splits a large date over
+    several tasks, so files stay few and no date lands in a single task.
     """
     batch = batch.withColumn("date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if batch.isEmpty():
+            return
         cols = batch.columns
         existing = read_store(spark, store)
         if existing is not None:
@@ -50,11 +55,15 @@ def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
             merged = batch
         keep = [c for c in cols if c not in key]
         resolved = (merged.groupBy(*key).agg(F.max_by(F.struct(*keep), F.col(order)).alias("_r"))
-                    .select(*key, "_r.*").select(*cols))
+                    .select(*key, "_r.*").select(*cols).hint("rebalance", *PARTITIONS))
+        if existing is None:
+            # Nothing is read back from the store, so it can be written in place.
+            resolved.write.mode("append").partitionBy(*PARTITIONS).parquet(store)
+            return
         staging = run_folder(spark, "point-store-staging")
         resolved.write.partitionBy(*PARTITIONS).parquet(staging)
     finally:
         batch.unpersist()
-    staged = spark.read.parquet(staging).select(*cols)
+    staged = spark.read.schema(batch.schema).parquet(staging).select(*cols)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(store))

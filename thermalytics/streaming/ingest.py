@@ -55,6 +55,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
         pts = L.log_points(lines).select(
             F.lit("gpu_metrics").alias("measurement"), "device_id", "field", "ts", "value",
             F.struct(F.lit(batch_id).alias("batch"), "file_path", "line_no").alias("source"))
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
         upsert_points(spark, pts, f"{out}/gpu_metrics", order="source")
 
         # Session points tagged with the session's scenario.
@@ -80,6 +81,8 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
             F.col("samples").alias("records"), "scenario")
         ledger.write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
         results.write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
+        for df in (pts, results, samples):
+            df.unpersist()
     finally:
         lines.unpersist()
 

@@ -134,6 +134,17 @@ def sustained_stream(messages: DataFrame, path: str, checkpoint: str, above: flo
     return _finish(writer, once)
 
 
+def curated_point_batch(messages: DataFrame, curated: dict[str, str]) -> DataFrame:
+    """Decoded messages as curated points, ordered for upserts by arrival
+    (broker time, partition, offset)."""
+    decoded = M.decoded_samples(messages)
+    order = F.struct("broker_timestamp", "partition", "offset").alias("arrival")
+    pts = M.readings_by_field(decoded.withColumn("arrival", order), curated,
+                              ["device_id", "ts", "arrival"])
+    return pts.select(F.lit("gpu_metrics").alias("measurement"), "device_id", "field", "ts",
+                      "value", "arrival")
+
+
 def points_stream(spark: SparkSession, messages: DataFrame, store: str, checkpoint: str,
                   curated: dict[str, str], once: bool = True):
     """Continuously load curated points into the point store.
@@ -141,19 +152,14 @@ def points_stream(spark: SparkSession, messages: DataFrame, store: str, checkpoi
     ``curated`` maps reading columns to curated field names.  Within the store
     a point's value comes from the message with the latest broker time, then
     highest partition and offset, so replays and reordering do not matter.
-    Undecodable messages are skipped and the stream goes on.
+    Undecodable messages are skipped and the stream goes on.  Each micro-batch
+    of raw records is spread over the cluster before decoding.
     """
+    from thermalytics.session import spread
     from thermalytics.sinks.point_store import upsert_points
 
-    decoded = M.decoded_samples(messages)
-    order = F.struct("broker_timestamp", "partition", "offset").alias("arrival")
-    pts = M.readings_by_field(decoded.withColumn("arrival", order), curated,
-                              ["device_id", "ts", "arrival"])
-    pts = pts.select(F.lit("gpu_metrics").alias("measurement"), "device_id", "field", "ts",
-                     "value", "arrival")
-
     def load(df: DataFrame, batch_id: int) -> None:
-        upsert_points(spark, df, store, order="arrival")
+        upsert_points(spark, curated_point_batch(spread(df), curated), store, order="arrival")
 
-    writer = pts.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _finish(writer, once)
