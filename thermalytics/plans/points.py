@@ -139,3 +139,13 @@ def export_percentiles_csv(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "percentiles-csv")
     write_csv_table(table, out)
     return read_csv_table(spark, out, "device_id string, field string, stat string, value double")
+
+
+def downsample_series_10m(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-minute means of every series, stamped at the window end (long-term panels)."""
+    return S.downsample(_points(spark, root), "10 minutes")
+
+
+def downsample_series_1h(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly means of every series, stamped at the window end (moving-average panels)."""
+    return S.downsample(_points(spark, root), "1 hour")
