@@ -165,3 +165,13 @@ def test_sustained_alert_empty_window_breaks_run(spark):
     df = samples(spark, [{"gpu_temperature": 90.0, "ts": at(t)} for t in ts])
     got = windows.sustained_alerts(df).collect()
     assert [(r.run_start, r.fired_at) for r in got] == [(at(90), at(180))]
+
+
+def test_downsample_can_keep_empty_windows(spark):
+    pts = spark.createDataFrame(
+        [("gpu_metrics", "d", "f", dt.datetime(2024, 1, 1, 0, 0, 10), 10.0, 1),
+         ("gpu_metrics", "d", "f", dt.datetime(2024, 1, 1, 0, 2, 0), 30.0, 2)],
+        "measurement string, device_id string, field string, ts timestamp, value double, write_seq long")
+    got = series.downsample(pts, "1 minute", create_empty=True, start="2024-01-01 00:00:00",
+                            stop="2024-01-01 00:03:00").orderBy("ts").collect()
+    assert [(r.ts.minute, r.value) for r in got] == [(1, 10.0), (2, None), (3, 30.0)]

@@ -27,15 +27,31 @@ def _field_width(widths: dict[str, float]) -> Column:
 
 
 def downsample(points: DataFrame, every: str = "1 minute", series: Sequence[str] = SERIES,
-               stamp: str = "end", stop=None) -> DataFrame:
+               stamp: str = "end", stop=None, create_empty: bool = False, start=None) -> DataFrame:
     """Mean per series in epoch-aligned tumbling windows holding points.
 
     ``stamp="end"`` stamps a window with its end (clipped to ``stop`` when
-    given), ``"start"`` with its start.  Empty windows give no row.
+    given), ``"start"`` with its start.  Empty windows give no row unless
+    ``create_empty``: then every window from the one holding ``start`` up to
+    ``stop`` is returned for every series, with a null mean where it is empty.
     """
     agg = points.groupBy(*series, F.window("ts", every).alias("_w")).agg(
         F.avg("value").alias("value"))
-    ts = F.col("_w.end") if stamp == "end" else F.col("_w.start")
+    if create_empty:
+        if start is None or stop is None:
+            raise ValueError("create_empty needs start and stop")
+        first = F.window(F.lit(start).cast("timestamp"), every)["start"]
+        last = F.lit(stop).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+        step = F.expr(f"INTERVAL {every}")
+        # Each series row expands into its own windows: a generator, not a join of all pairs.
+        grid = points.select(*series).distinct().select(
+            *series, F.explode(F.sequence(first, last, step)).alias("_ws"))
+        agg = grid.join(agg.withColumn("_ws", F.col("_w.start")), [*series, "_ws"], "left").select(
+            *series, "value", F.col("_ws"), (F.col("_ws") + step).alias("_we"))
+        ws, we = F.col("_ws"), F.col("_we")
+    else:
+        ws, we = F.col("_w.start"), F.col("_w.end")
+    ts = we if stamp == "end" else ws
     if stop is not None and stamp == "end":
         ts = F.least(ts, F.lit(stop).cast("timestamp"))
     return agg.select(*series, ts.alias("ts"), "value")

@@ -31,3 +31,12 @@ def shape_result(df: DataFrame, keep: Sequence[str] | None = None,
 def report_head(report: DataFrame, keys: Sequence[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows of a report in ascending key order."""
     return report.orderBy(*keys).limit(n)
+
+
+def merge_sources(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name of frames whose column sets differ; a column a
+    frame lacks is null.  No row is dropped or merged."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

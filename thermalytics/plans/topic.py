@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermalytics.catalog import READING_COLUMNS
 from thermalytics.operators import logparse as L
 from thermalytics.operators import messages as M
+from thermalytics.operators.shaping import merge_sources as merge
 from thermalytics.session import run_folder, spread, table_path, use_utc
 from thermalytics.sources.samples import read_samples
 
@@ -34,9 +35,7 @@ def merge_sources(spark: SparkSession, root: str) -> DataFrame:
     topic = (M.decoded_samples(_messages(spark, root))
              .select("device_id", F.col("offset").alias("seq"), "ts", *READING_COLUMNS)
              .withColumn("source", F.lit("topic")))
-    merged = history.unionByName(logs, allowMissingColumns=True).unionByName(
-        topic, allowMissingColumns=True)
-    return merged.select("source", *SAMPLE_COLUMNS)
+    return merge(history, logs, topic).select("source", *SAMPLE_COLUMNS)
 
 
 def publish_samples(spark: SparkSession, root: str) -> DataFrame:
