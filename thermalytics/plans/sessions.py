@@ -35,6 +35,7 @@ def session_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_points(spark: SparkSession, root: str) -> DataFrame:
+    """Scenario-tagged session points, the input of the scenario panels."""
     s = _samples(spark, root)
     return sessions.tag_sessions(s, sessions.classify_sessions(s))
 
