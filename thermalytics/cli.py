@@ -5,7 +5,7 @@ start the live streams on the broker topic.
     python -m thermalytics.cli live --brokers broker:9092 --out /out/live
 
 ``run`` takes ``<module>.<function>`` from :mod:`thermalytics.plans`; the
-result is written as Parquet (or CSV with ``--format csv``).  ``live`` starts
+result is written as Parquet (or CSV with ``--format csv``) to a new folder.  ``live`` starts
 the history, window, critical-alert and point-loader streams, each with its
 own checkpoint under ``--out``, and runs until stopped.
 """
@@ -22,7 +22,8 @@ def run_job(spark: SparkSession, job: str, root: str, out: str, fmt: str = "parq
     module, _, func = job.rpartition(".")
     fn = getattr(importlib.import_module(f"thermalytics.plans.{module}"), func)
     df = fn(spark, root)
-    writer = df.write.mode("overwrite")
+    # A new output folder per run: an existing path is an error, never replaced.
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(out)
