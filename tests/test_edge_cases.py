@@ -175,3 +175,28 @@ def test_downsample_can_keep_empty_windows(spark):
     got = series.downsample(pts, "1 minute", create_empty=True, start="2024-01-01 00:00:00",
                             stop="2024-01-01 00:03:00").orderBy("ts").collect()
     assert [(r.ts.minute, r.value) for r in got] == [(1, 10.0), (2, None), (3, 30.0)]
+
+
+def test_assign_event_time_modes(spark):
+    from thermalytics.functions.times import assign_event_time
+
+    df = spark.createDataFrame([("2024-03-01 10:00:00",), ("not a date",)], "Date string")
+    assert assign_event_time(df).count() == 1
+    assert assign_event_time(df, on_bad="keep").count() == 2
+    fb = assign_event_time(df, on_bad="fallback", fallback="2024-01-01 00:00:00").orderBy("ts").collect()
+    assert fb[0].ts == dt.datetime(2024, 1, 1)
+    shifted = assign_event_time(df, tz="Europe/Berlin").collect()[0]
+    assert shifted.ts == dt.datetime(2024, 3, 1, 9, 0, 0)
+
+
+def test_compare_seasons(spark):
+    rows = [{"gpu_temperature": float(t), "ts": d} for t, d in
+            [(50, dt.datetime(2023, 12, 5)), (52, dt.datetime(2024, 2, 20)), (60, dt.datetime(2024, 3, 2))]]
+    out = health.compare_periods(samples(spark, rows), "season").orderBy("period_start").collect()
+    assert [(r.season, r.period_start) for r in out] == [("winter", dt.date(2023, 12, 1)), ("spring", dt.date(2024, 3, 1))]
+    assert out[1].change_max == pytest.approx(8.0)
+
+
+def test_series_mean(spark):
+    row = series.series_mean(points(spark, "gpu_load", [10, 20, 60])).collect()[0]
+    assert (row.points, row.mean) == (3, 30.0)

@@ -38,3 +38,26 @@ def epoch_seconds(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double (microsecond precision)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def assign_event_time(records, date_col: str = "Date", on_bad: str = "drop", tz: str = "UTC",
+                      fallback=None, out: str = "ts"):
+    """Parse ``date_col`` (``yyyy-MM-dd HH:mm:ss``) into ``out`` as UTC.
+
+    ``tz`` is the zone the wall-clock times were written in.  Rows whose time
+    does not parse are dropped (``on_bad="drop"``), kept with a null time
+    (``"keep"``), or given ``fallback`` (a column or a literal time,
+    ``"fallback"``).
+    """
+    ts = parse_log_date(F.col(date_col))
+    if tz != "UTC":
+        ts = F.to_utc_timestamp(ts, tz)
+    if on_bad == "fallback":
+        if fallback is None:
+            raise ValueError("on_bad='fallback' needs a fallback")
+        fb = fallback if isinstance(fallback, Column) else F.lit(fallback).cast("timestamp")
+        ts = F.coalesce(ts, fb)
+    elif on_bad not in ("drop", "keep"):
+        raise ValueError("on_bad must be 'drop', 'keep' or 'fallback'")
+    out_df = records.withColumn(out, ts)
+    return out_df.filter(F.col(out).isNotNull()) if on_bad == "drop" else out_df

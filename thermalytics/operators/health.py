@@ -106,6 +106,45 @@ def compare_months(samples: DataFrame, by: Sequence[str] = BY_DEVICE) -> DataFra
     })
 
 
+SEASONS = {12: "winter", 1: "winter", 2: "winter", 3: "spring", 4: "spring", 5: "spring",
+           6: "summer", 7: "summer", 8: "summer", 9: "autumn", 10: "autumn", 11: "autumn"}
+
+
+def compare_periods(samples: DataFrame, period: str = "month", by: Sequence[str] = BY_DEVICE
+                    ) -> DataFrame:
+    """Median, 95th percentile and maximum GPU temperature per group and
+    period, with the change from the group's previous period with rows.
+
+    ``period`` is 'month', 'season' (meteorological; December counts with the
+    following winter) or 'week'.
+    """
+    rows = samples.filter(F.col("ts").isNotNull())
+    if period == "month":
+        key = F.trunc(F.to_date("ts"), "month")
+    elif period == "week":
+        key = F.trunc(F.to_date("ts"), "week")
+    elif period == "season":
+        # First day of the season: Dec-Feb winter starts on Dec 1, and so on.
+        start = F.add_months(F.trunc(F.to_date("ts"), "month"), -((F.month("ts") % 12) % 3))
+        key = start
+    else:
+        raise ValueError("period must be 'month', 'season' or 'week'")
+    agg = rows.groupBy(*by, key.alias("period_start")).agg(
+        _pcts("gpu_temperature", [0.5, 0.95]).alias("_t"),
+        F.max("gpu_temperature").alias("max_gpu_temp"),
+    ).select(*by, "period_start", F.col("_t")[0].alias("p50_gpu_temp"),
+             F.col("_t")[1].alias("p95_gpu_temp"), "max_gpu_temp")
+    w = Window.partitionBy(*by).orderBy("period_start")
+    out = agg.withColumns({
+        f"change_{k}": F.col(c) - F.lag(c).over(w)
+        for k, c in (("p50", "p50_gpu_temp"), ("p95", "p95_gpu_temp"), ("max", "max_gpu_temp"))
+    })
+    if period == "season":
+        names = F.create_map(*[x for m, n in SEASONS.items() for x in (F.lit(m), F.lit(n))])
+        out = out.withColumn("season", names[F.month("period_start")])
+    return out
+
+
 def compare_weekday_weekend(samples: DataFrame, by: Sequence[str] = BY_DEVICE) -> DataFrame:
     """Weekday (Monday-Friday) against weekend temperature, load and power."""
     rows = samples.filter(F.col("ts").isNotNull())

@@ -93,6 +93,11 @@ def series_mean_bands(points: DataFrame, steps: dict[str, B.Steps] | None = None
     return agg.withColumn("band", B.band_by_key(F.col("field"), F.col("mean"), steps))
 
 
+def series_mean(points: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Mean of each series over the range, weighted by point rather than time."""
+    return points.groupBy(*series).agg(F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"))
+
+
 def series_stats(points: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Rows 'Min', 'Avg' and 'Max' per series; extremes keep the earliest time
     that holds them."""

@@ -64,3 +64,8 @@ def throttling_episodes(spark: SparkSession, root: str) -> DataFrame:
     from thermalytics.operators.throttling import throttling_episodes as episodes
 
     return episodes(_samples(spark, root))
+
+
+def compare_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Season-over-season change of GPU temperature percentiles per device."""
+    return health.compare_periods(_samples(spark, root), "season")

@@ -77,6 +77,20 @@ def keep_windows(messages: DataFrame, path: str, checkpoint: str, every: str = "
     return _finish(writer, once)
 
 
+def emit_updates(stream: DataFrame, checkpoint: str, sink: str | Callable = "console",
+                 once: bool = False):
+    """Emit the rows an aggregating stream changed in each micro-batch, to the
+    console, to an in-memory table named ``sink`` or to a batch function."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if callable(sink):
+        writer = writer.foreachBatch(sink)
+    elif sink == "console":
+        writer = writer.format("console").option("truncate", False)
+    else:
+        writer = writer.format("memory").queryName(sink)
+    return _finish(writer, once)
+
+
 def run_live_job(messages: DataFrame, out: str, once: bool = True) -> list:
     """Decode and flag one stream, fanned out to the history and the windows,
     each with its own checkpoint under ``out``."""
