@@ -61,11 +61,16 @@ def predict_temperature(features: DataFrame, model: DataFrame,
     return joined.withColumn("predicted", F.coalesce(linear, F.col("mean_temp")))
 
 
-def temperature_forecast(samples: DataFrame, holdout: float = 0.2,
-                         by: Sequence[str] = BY_DEVICE) -> DataFrame:
+def temperature_forecast(samples: DataFrame | None = None, holdout: float = 0.2,
+                         by: Sequence[str] = BY_DEVICE, features: DataFrame | None = None
+                         ) -> DataFrame:
     """Fit on each device's earlier minutes and report accuracy on its latest
-    ``holdout`` share of minutes, against predicting the training mean."""
-    feats = minute_features(samples, by=by)
+    ``holdout`` share of minutes, against predicting the training mean.
+
+    The features are read three times (time cut, fit, scoring); pass them as
+    ``features`` -- e.g. written once to a table -- to scan the samples once.
+    """
+    feats = features if features is not None else minute_features(samples, by=by)
     cut = feats.groupBy(*by).agg(
         F.percentile_approx(F.unix_seconds("ts"), 1.0 - holdout, 10000).alias("_cut"))
     split = feats.join(cut, list(by)).withColumn("_test", F.unix_seconds("ts") > F.col("_cut"))

@@ -154,23 +154,26 @@ def cumulative_histogram(points: DataFrame, bounds: dict[str, Sequence[float]] |
                          ) -> DataFrame:
     """Per series and upper bound ``le``: points at or below it (cumulative)
     and points in ``(previous bound, le]`` (per bin); zero counts included and
-    values above the last bound not counted."""
+    values above the last bound not counted.
+
+    One aggregation counts every field's bounds; each series then keeps the
+    bounds of its own field.
+    """
     bounds = bounds or {"gpu_temperature": TEMPERATURE_BOUNDS, "gpu_load": LOAD_BOUNDS}
-    parts = []
-    for field, bs in bounds.items():
-        bs = sorted(float(b) for b in bs)
-        agg = points.filter(F.col("field") == field).groupBy(*SERIES).agg(
-            *[F.count_if(F.col("value") <= b).alias(f"_c{i}") for i, b in enumerate(bs)])
-        rows = F.array(*[
-            F.struct(F.lit(b).alias("le"), F.col(f"_c{i}").alias("cumulative_count"),
-                     (F.col(f"_c{i}") - (F.col(f"_c{i - 1}") if i else F.lit(0))).alias("bin_count"))
-            for i, b in enumerate(bs)
-        ])
-        parts.append(agg.select(*SERIES, F.inline(rows)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fields = {f: sorted(float(b) for b in bs) for f, bs in bounds.items()}
+    v, f = F.col("value"), F.col("field")
+    aggs = [F.count_if(v <= b).alias(f"_c_{i}_{j}")
+            for i, bs in enumerate(fields.values()) for j, b in enumerate(bs)]
+    agg = points.filter(f.isin(list(fields))).groupBy(*SERIES).agg(*aggs)
+    rows = F.lit(None)
+    for i, (name, bs) in enumerate(fields.items()):
+        arr = F.array(*[
+            F.struct(F.lit(b).alias("le"), F.col(f"_c_{i}_{j}").alias("cumulative_count"),
+                     (F.col(f"_c_{i}_{j}") - (F.col(f"_c_{i}_{j - 1}") if j else F.lit(0)))
+                     .alias("bin_count"))
+            for j, b in enumerate(bs)])
+        rows = F.when(f == name, arr).otherwise(rows)
+    return agg.select(*SERIES, F.inline(rows))
 
 
 def value_histogram(points: DataFrame, widths: dict[str, float] | None = None) -> DataFrame:

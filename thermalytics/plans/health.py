@@ -54,9 +54,15 @@ def compare_before_after(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per device linear temperature model on load and power, with held-out accuracy."""
+    from thermalytics.operators.forecast import minute_features
     from thermalytics.operators.forecast import temperature_forecast as forecast
+    from thermalytics.session import run_folder
 
-    return forecast(_samples(spark, root))
+    # One-minute features are a sixtieth of the samples; writing them once cuts
+    # the lineage so the three reads below do not each rescan the history.
+    table = run_folder(spark, "forecast-features")
+    minute_features(_samples(spark, root)).write.parquet(table)
+    return forecast(features=spark.read.parquet(table))
 
 
 def throttling_episodes(spark: SparkSession, root: str) -> DataFrame:
