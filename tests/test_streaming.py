@@ -89,3 +89,14 @@ def test_stream_sustained_alerts_match_batch(spark):
     expected = sorted((r.device_id, r.run_start, r.fired_at) for r in windows.sustained_alerts(
         batch_in, order=("ts", "partition", "offset")).collect())
     assert got == expected == [("dev-a", T0 + dt.timedelta(seconds=90), T0 + dt.timedelta(seconds=180))]
+
+
+def test_emit_updates_to_memory(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = f"{root}/in"
+    write_batch(spark, inbox, "b0", [msg(i, i) for i in range(5)])
+    decoded = M.decoded_samples(source(spark, inbox)).withWatermark("ts", "1 minute")
+    counts = windows.windowed_metrics(decoded, "30 seconds")
+    live.emit_updates(counts, f"{root}/ck", sink="window_updates", once=True)
+    got = spark.sql("SELECT record_count FROM window_updates").collect()
+    assert [r.record_count for r in got] == [5]
