@@ -77,11 +77,11 @@ def stream_history_append(spark: SparkSession, root: str) -> DataFrame:
 def live_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     """The live job over the stored topic records; returns the window metrics."""
     from thermalytics.operators.windows import WINDOW_METRIC_COLUMNS
-    from thermalytics.streaming.live import read_versioned, run_live_job
+    from thermalytics.streaming.live import read_keyed, run_live_job
 
     out = run_folder(spark, "live-job")
     run_live_job(_stream(spark, root), out)
-    current = read_versioned(spark, f"{out}/windows", ["device_id", "window_start"])
+    current = read_keyed(spark, f"{out}/windows")
     return current.select("device_id", *WINDOW_METRIC_COLUMNS)
 
 
@@ -96,11 +96,11 @@ def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
     """Latest temperature, load and power per device, kept by a stream."""
-    from thermalytics.streaming.live import latest_values_stream, read_versioned
+    from thermalytics.streaming.live import latest_values_stream, read_keyed
 
     out = run_folder(spark, "latest-values")
     latest_values_stream(_stream(spark, root), f"{out}/latest", f"{out}/_checkpoint")
-    return read_versioned(spark, f"{out}/latest", ["device_id", "field"]).select(
+    return read_keyed(spark, f"{out}/latest").select(
         "device_id", "field", "ts", "value")
 
 

@@ -33,37 +33,52 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
 
 def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
                   key: Sequence[str] = POINT_KEY, order: str = "write_seq") -> None:
-    """Merge ``batch`` into the store at ``store``; the greatest ``order`` wins.
+    """Merge ``batch`` into the point store at ``store``; the greatest ``order`` wins."""
+    upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS)
 
-    The batch is persisted (memory, spilling to disk) while it is read for the
-    touched partitions and for the merge, so its lineage runs once.  Rows are
-    rebalanced by the store's partition columns before writing: the adaptive
-    planner packs small dates into one file and splits a large date over
-    several tasks, so files stay few and no date lands in a single task.
+
+def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
+                 order: str, time_col: str | None = "ts",
+                 partitions: Sequence[str] = PARTITIONS) -> None:
+    """Merge ``batch`` into the Parquet table at ``path``: one row per ``key``,
+    the row with the greatest ``order`` wins.
+
+    With ``time_col`` a ``date`` column is derived from it; ``partitions``
+    must be functions of the key so that a key always lands in the same
+    partition.  The batch is persisted (memory, spilling to disk) while it is
+    read for the touched partitions and for the merge, so its lineage runs
+    once.  Rows are rebalanced by the partition columns before writing: the
+    adaptive planner packs small partitions into one file and splits a large
+    one over several tasks, so files stay few and no partition lands in a
+    single task.  Existing data is replaced only partition by partition, from
+    a staged copy of the merged rows.
     """
-    batch = batch.withColumn("date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = list(partitions)
+    if time_col is not None:
+        batch = batch.withColumn("date", F.to_date(time_col))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.isEmpty():
             return
         cols = batch.columns
-        existing = read_store(spark, store)
+        existing = read_store(spark, path)
         if existing is not None:
-            touched = batch.select(*PARTITIONS).distinct()
-            current = existing.join(touched, list(PARTITIONS), "left_semi").select(*cols)
+            touched = batch.select(*parts).distinct()
+            current = existing.join(touched, parts, "left_semi").select(*cols)
             merged = current.unionByName(batch)
         else:
             merged = batch
         keep = [c for c in cols if c not in key]
         resolved = (merged.groupBy(*key).agg(F.max_by(F.struct(*keep), F.col(order)).alias("_r"))
-                    .select(*key, "_r.*").select(*cols).hint("rebalance", *PARTITIONS))
+                    .select(*key, "_r.*").select(*cols).hint("rebalance", *parts))
         if existing is None:
-            # Nothing is read back from the store, so it can be written in place.
-            resolved.write.mode("append").partitionBy(*PARTITIONS).parquet(store)
+            # Nothing is read back from the table, so it can be written in place.
+            resolved.write.mode("append").partitionBy(*parts).parquet(path)
             return
-        staging = run_folder(spark, "point-store-staging")
-        resolved.write.partitionBy(*PARTITIONS).parquet(staging)
+        staging = run_folder(spark, "upsert-staging")
+        resolved.write.partitionBy(*parts).parquet(staging)
     finally:
         batch.unpersist()
     staged = spark.read.schema(batch.schema).parquet(staging).select(*cols)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(store))
+     .partitionBy(*parts).parquet(path))

@@ -3,9 +3,9 @@
 All of them decode broker records with :func:`thermalytics.operators.messages.
 decode_messages` and reuse the batch operators.  Every output query has its
 own durable checkpoint, so a restart neither loses nor repeats input.  Sinks
-that receive updates (``outputMode("update")``) write each micro-batch to a
-folder named by its batch id, so a replayed batch overwrites itself; readers
-take the latest version of each key.  Append-only outputs use the file sink,
+that receive updates (``outputMode("update")``) upsert each micro-batch into a
+table keyed by the aggregation key, so the table holds one current row per key
+and a replayed batch replaces its own rows.  Append-only outputs use the file sink,
 whose commit log makes them exactly-once.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalytics.catalog import HISTORY_READINGS
@@ -48,19 +48,22 @@ def append_history(messages: DataFrame, path: str, checkpoint: str, once: bool =
     return _finish(writer, once)
 
 
-def _versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
+def _keyed_sink(path: str, key: Sequence[str], time_col: str | None,
+                partitions: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that upserts each micro-batch's changed rows
+    into a table keyed by ``key``; a later batch replaces a key's row and a
+    replayed batch replaces its own rows."""
+    from thermalytics.sinks.point_store import upsert_table
+
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}")
+        upsert_table(df.sparkSession, df.withColumn("_batch", F.lit(batch_id)), path, key,
+                     "_batch", time_col=time_col, partitions=partitions)
     return write
 
 
-def read_versioned(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """Current rows of a versioned update sink: the latest batch's row per key."""
-    df = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    w = Window.partitionBy(*key).orderBy(F.col("_batch").desc())
-    latest = df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return latest.drop("_rank", "_batch", "batch")
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of a keyed update sink."""
+    return spark.read.parquet(path).drop("_batch", "date")
 
 
 def keep_windows(messages: DataFrame, path: str, checkpoint: str, every: str = "30 seconds",
@@ -72,7 +75,8 @@ def keep_windows(messages: DataFrame, path: str, checkpoint: str, every: str = "
     """
     decoded = M.decoded_samples(messages).withWatermark("ts", delay)
     metrics = windows.windowed_metrics(alerts.flag_anomalies(decoded), every)
-    writer = (metrics.writeStream.outputMode("update").foreachBatch(_versioned_sink(path))
+    sink = _keyed_sink(path, ["device_id", "window_start"], "window_start", ["date"])
+    writer = (metrics.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return _finish(writer, once)
 
@@ -126,7 +130,8 @@ def latest_values_stream(messages: DataFrame, path: str, checkpoint: str, once:
     latest = long.groupBy("device_id", "field").agg(
         F.max_by(F.struct("ts", "value"), F.struct("ts", "partition", "offset")).alias("_l"))
     out = latest.select("device_id", "field", "_l.ts", "_l.value")
-    writer = (out.writeStream.outputMode("update").foreachBatch(_versioned_sink(path))
+    sink = _keyed_sink(path, ["device_id", "field"], None, ["field"])
+    writer = (out.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return _finish(writer, once)
 
