@@ -8,16 +8,15 @@ each profile by how far out of place they stand; the nearest profile wins.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermalytics.llm.staging import stage
-
 PROFILE_GRAMS = 400
 #: Profiles are fitted on about this many documents of each language at most.
 FIT_DOCS = 4000
@@ -65,9 +64,12 @@ def language_profiles(docs: DataFrame, *, text: str = "text", lang: str = "lang"
     """
     rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         "lang is not null and text is not null")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).collect()
+    if not sizes:
+        return {}
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, fit_docs / r.docs)))
     draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(sizes, "lang").where(draw * F.col("docs") < fit_docs).select("lang", "text")
+    chosen = rows.where(draw < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,15 +87,8 @@ def language_profiles(docs: DataFrame, *, text: str = "text", lang: str = "lang"
     return profiles
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]], *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: key, lang_pred, score.
-
-    ``score`` runs from 0 (nothing in common with the nearest profile) to 1 (the
-    same order).  Texts that are null or without any letter, and all texts when
-    there are no profiles, get ``und`` and 0.  Whole texts count, however long.
-    Equal distances go to the name that sorts first.  Repeated rows are each
-    judged; other columns are ignored.
-    """
+def judge_of(profiles: dict[str, list[int]]) -> Callable[[str | None], tuple[str, float]]:
+    """A function from a text to its language and score, as :func:`identify` describes them."""
     names = sorted(profiles)
     orders = [np.argsort(np.array(profiles[n], np.int64)) for n in names]
     sorted_grams = [np.array(profiles[n], np.int64)[order] for n, order in zip(names, orders, strict=True)]
@@ -111,6 +106,20 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], *, key: str = "doc
         best = int(np.argmin(distances))
         return names[best], 1.0 - distances[best] / (size * len(own))
 
+    return judge
+
+
+def identify(docs: DataFrame, profiles: dict[str, list[int]], *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: key, lang_pred, score.
+
+    ``score`` runs from 0 (nothing in common with the nearest profile) to 1 (the
+    same order).  Texts that are null or without any letter, and all texts when
+    there are no profiles, get ``und`` and 0.  Whole texts count, however long.
+    Equal distances go to the name that sorts first.  Repeated rows are each
+    judged; other columns are ignored.
+    """
+    judge = judge_of(profiles)
+
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [judge(body) for body in batch["text"]]
@@ -126,9 +135,13 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string")) % 4 == 2
 
 
-def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], *, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """``docs`` without those in no known language."""
-    known = stage(identify(docs, profiles, key=key, text=text).where(F.col("lang_pred") != UNKNOWN)
-                  .select(key).distinct(), "identified")
-    return docs.join(known, key, "left_semi")
+def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], *, text: str = "text") -> DataFrame:
+    """``docs`` without those in no known language; every column stays, and there is no shuffle."""
+    judge = judge_of(profiles)
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([judge(body)[0] != UNKNOWN for body in batch.column(place).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

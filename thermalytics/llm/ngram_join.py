@@ -6,11 +6,12 @@ at most the sum of the smaller coordinates of their points, which an R-tree boun
 for whole boxes of points at once.  Pairs that this bound can't rule out are
 verified on the texts.
 
-Only documents that share one of their first n-grams, in an order common to all
+Only documents that share three of their first n-grams, in an order common to all
 documents, are compared.  The order is random but for very common n-grams, which
-come last.  Two documents at or above the threshold share each of the first
-n-grams of their union with a probability of the threshold at least, so a link
-escapes all of the :data:`FIRST` with a probability below 0.25 ** 20, or 1e-12.
+come last.  Two documents at or above the threshold share each of the first 20
+n-grams of their union with a probability of at least 0.75, so they share fewer
+than three of them with a probability below 2e-9.  Smaller sets are listed whole,
+and different sets of that similarity have three n-grams in common at least.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from thermalytics.llm.staging import stage
 WORDS = 5
 PERCENT = 75
 FIRST, LISTED = 20, 40
-GROUPS = 128
+#: First n-grams that similar documents share at least, and that likely ones share.
+SHARED, LIKELY = 3, 8
+GROUPS = 256
 #: An n-gram is very common when more than one document in this many lists it.
 COMMON = 1000
 #: Documents compared in one place at most, apart from chance.
@@ -209,7 +212,7 @@ class CountTree:
 
 
 def candidates(grams: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs (a, b) that share a first n-gram, have different labels and pass the bound of the count vectors.
+    """Pairs (a, b) that share first n-grams, have different labels and pass the bound of the count vectors.
 
     ``sets`` has id, label and counts.  An n-gram with more than TOGETHER
     documents is dealt into parts, and each pair of parts is a group of its own.
@@ -233,7 +236,25 @@ def candidates(grams: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Dat
                 yield pd.DataFrame({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b])})
 
     return (rows.repartition("gram", "x", "y").sortWithinPartitions("gram", "x", "y")
-            .select("id", "label", "gram", "x", "y", "counts").mapInPandas(search, "a long, b long").distinct())
+            .select("id", "label", "gram", "x", "y", "counts").mapInPandas(search, "a long, b long")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHARED).select("a", "b"))
+
+
+def typical_pairs(grams: DataFrame) -> DataFrame:
+    """For each document that has a likely partner one pair (a, b): itself and the most typical document around it.
+
+    A document is the more typical, the more documents share its first n-grams.
+    In each n-gram the most typical one is the head, and a document is paired
+    with the head that it meets most often.
+    """
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = grams.join(shared, "gram")
+    typical = met.groupBy("id").agg(F.sum("n").alias("weight"))
+    heads = met.join(typical, "id").groupBy("gram").agg(F.max(F.struct("weight", "id")).alias("head"))
+    meetings = (grams.join(heads, "gram").select("id", F.col("head.id").alias("b")).where("id <> b")
+                .groupBy("id", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LIKELY))
+    return meetings.groupBy("id").agg(F.max(F.struct("n", "b")).alias("best")).select(
+        F.col("id").alias("a"), F.col("best.b").alias("b"))
 
 
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -254,11 +275,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
                  .dropDuplicates(["id"]), "sets")
     grams = stage(first_ngrams(sets), "first-ngrams")
 
-    # First each document is compared with the smallest id that shares most of its n-grams.
-    heads = grams.groupBy("gram").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = grams.join(heads, "gram").where("id <> b").groupBy("id", "b").agg(F.count(F.lit(1)).alias("n"))
-    nearest = shared.groupBy("id").agg(F.max(F.struct("n", (-F.col("b")).alias("b"))).alias("best"))
-    near = linked(nearest.select(F.col("id").alias("a"), (-F.col("best.b")).alias("b")), docs, words, percent)
+    # First each document is compared with the most typical one around it, which joins large groups at small cost.
+    near = linked(typical_pairs(grams), docs, words, percent)
     joined = stage(components(near), "near-components")
 
     # Then whatever is not yet in one component is searched for further links.
