@@ -34,9 +34,9 @@ def test_each_file_ingested_once_across_restarts(spark):
     assert results["GPU-Z Sensor Log b"].scenario == "idle"
     assert all(r.samples == 3 and r.records_skipped == 0 for r in results.values())
     assert spark.read.parquet(f"{out}/ledger").count() == 2
-    points = read_store(spark, f"{out}/gpu_metrics")
+    points = read_store(spark, f"{out}/gpu_metrics", order="source")
     assert points.count() == 2 * 3 * 3
-    sessions = read_store(spark, f"{out}/gpu_sessions")
+    sessions = read_store(spark, f"{out}/gpu_sessions", ["measurement", "device_id", "scenario", "field", "ts"], "batch")
     assert {r.scenario for r in sessions.collect()} == {"gaming", "idle"}
-    rollup = read_store(spark, f"{out}/gpu_metrics_daily").collect()
+    rollup = read_store(spark, f"{out}/gpu_metrics_daily", order="batch").collect()
     assert {r.field for r in rollup} == {"gpu_temperature", "gpu_load", "board_power_draw"}

@@ -30,10 +30,10 @@ def test_reloading_logs_leaves_the_store_unchanged(spark, odd):
     batch = log_point_batch(lines)
     store = tempfile.mkdtemp(prefix="store-") + "/points"
     upsert_points(spark, batch, store, order="source")
-    once = read_store(spark, store).select("device_id", "field", "ts", "value")
+    once = read_store(spark, store, order="source").select("device_id", "field", "ts", "value")
     once_rows = sorted(once.collect())
     upsert_points(spark, batch, store, order="source")
-    twice_rows = sorted(read_store(spark, store).select("device_id", "field", "ts", "value").collect())
+    twice_rows = sorted(read_store(spark, store, order="source").select("device_id", "field", "ts", "value").collect())
     assert once_rows == twice_rows
-    fresh = read_store(spark, store)
+    fresh = read_store(spark, store, order="source")
     assert fresh.groupBy("device_id", "field", "ts").count().filter(F.col("count") > 1).count() == 0

@@ -56,7 +56,7 @@ def test_late_rows_leave_windows_but_reach_history(spark):
     for i, sec in enumerate([10, 300, 310, 20]):
         write_batch(spark, inbox, f"b{i}", [msg(i, sec)])
     live.run_live_job(source(spark, inbox), f"{root}/out")
-    wins = live.read_keyed(spark, f"{root}/out/windows")
+    wins = live.read_keyed(spark, f"{root}/out/windows", live.WINDOW_KEY)
     first = wins.filter(F.col("window_start") == T0).collect()
     assert first[0].record_count == 1
     assert spark.read.parquet(f"{root}/out/history").count() == 4
@@ -69,7 +69,7 @@ def test_latest_values_state_survives_restart(spark):
     live.latest_values_stream(source(spark, inbox), out, ck)
     write_batch(spark, inbox, "b1", [msg(2, 3, temp=99.0)])  # older reading arrives later
     live.latest_values_stream(source(spark, inbox), out, ck)
-    got = live.read_keyed(spark, out)
+    got = live.read_keyed(spark, out, live.LATEST_KEY)
     assert got.count() == 3  # one row per device and field present in the messages
     temp = got.filter(F.col("field") == "gpu_temperature").collect()[0]
     assert temp.value == 41.0

@@ -30,12 +30,11 @@ def run_job(spark: SparkSession, job: str, root: str, out: str, fmt: str = "parq
 
 
 def start_live(spark: SparkSession, brokers: str, out: str, topic: str = "gpu-metrics") -> list:
-    from thermalytics.catalog import READINGS, SENSORS
+    from thermalytics.catalog import SENSORS, generic_name
     from thermalytics.sources.topic import read_topic
     from thermalytics.streaming import live
 
-    by_header = {h: c for h, c in SENSORS if c}
-    curated = {col: by_header[h] for col, h in READINGS.items() if h in by_header}
+    curated = {generic_name(header): name for header, name in SENSORS if name}
     queries = live.run_live_job(read_topic(spark, brokers, topic), out, once=False)
     queries.append(live.critical_stream(read_topic(spark, brokers, topic), f"{out}/critical",
                                         f"{out}/_checkpoints/critical", once=False))
@@ -63,8 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         run_job(spark, args.job, args.root, args.out, args.format)
     else:
-        for q in start_live(spark, args.brokers, args.out, args.topic):
-            q.awaitTermination()
+        start_live(spark, args.brokers, args.out, args.topic)
+        spark.streams.awaitAnyTermination()  # one failed stream ends the command with its error
 
 
 if __name__ == "__main__":

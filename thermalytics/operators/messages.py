@@ -31,6 +31,17 @@ def message_schema(text_readings: bool = False) -> T.StructType:
         + [T.StructField(CORRUPT, T.StringType())])
 
 
+def one_object(text: Column) -> Column:
+    """The text is one JSON object and nothing else; NaN and infinities count as numbers.
+
+    Between brackets such a text is a list with one element, which junk or a
+    second object behind the first would spoil.
+    """
+    plain = F.regexp_replace(text, r"(?<=[:\s])[+-]?(?:NaN|Infinity|INF)(?=\s*[,}])", "0")
+    listed = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
+    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{")) & (listed == 1)
+
+
 def decode_messages(messages: DataFrame, headers: Sequence[str] = HEADER_NAMES) -> DataFrame:
     """Broker records to ``partition, offset, broker_timestamp, device_id,
     status, ts`` and one column per sensor under its generic name.
@@ -41,8 +52,8 @@ def decode_messages(messages: DataFrame, headers: Sequence[str] = HEADER_NAMES)
     with the typed schema; only values that this parse flags (a bad reading or
     bad JSON) are parsed again with text readings, to tell the two apart.
     """
-    text = F.col("value").cast("string")
-    opts = {"columnNameOfCorruptRecord": CORRUPT}
+    text = F.btrim(F.col("value").cast("string"), F.lit(" \t\r\n"))
+    opts = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
     typed = F.from_json(text, message_schema(), opts)
     m = messages.select(
         "partition", "offset", F.col("timestamp").alias("broker_timestamp"),
@@ -50,7 +61,7 @@ def decode_messages(messages: DataFrame, headers: Sequence[str] = HEADER_NAMES)
     structure_ok = F.when(
         F.col(f"_m.{CORRUPT}").isNull(), F.lit(True)
     ).otherwise(F.from_json(F.col("_text"), message_schema(True), opts)[CORRUPT].isNull())
-    is_object = F.coalesce(F.startswith(F.ltrim(F.col("_text")), F.lit("{")), F.lit(False))
+    is_object = F.coalesce(one_object(F.col("_text")), F.lit(False))
     good = (F.coalesce(F.is_valid_utf8(F.col("_text")), F.lit(False)) & F.col("_m").isNotNull()
             & is_object & structure_ok)
     ts = F.coalesce(parse_iso(F.col("_m.timestamp")), parse_log_date(F.col("_m.Date")))

@@ -70,7 +70,7 @@ def canonical_fields(points: DataFrame, catalog: DataFrame | None = None) -> Dat
              .select(F.col("curated_name").alias("_cur"),
                      generic_name_col(F.col("header_name")).alias("_gen"))
              .dropDuplicates(["_cur"]))
-    joined = points.join(F.broadcast(names), F.col("field") == F.col("_cur"), "left")
+    joined = points.join(names, F.col("field") == F.col("_cur"), "left")
     return joined.withColumn("field", F.coalesce("_gen", "field")).drop("_cur", "_gen")
 
 
@@ -84,7 +84,7 @@ def resolve_latest(points: DataFrame, key: Sequence[str], order: Column | str,
 
 def _escape_key(c: Column) -> Column:
     """Escape commas, spaces and equals signs in a tag value or field key."""
-    return F.regexp_replace(c, r"([,= ])", r"\\\\$1")
+    return F.regexp_replace(c, r"([,= ])", r"\\$1")
 
 
 def line_protocol(points: DataFrame, measurement: str = MEASUREMENT,

@@ -8,7 +8,7 @@ with a row limit, which Spark pre-filters per partition before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,10 +57,15 @@ def downsample(points: DataFrame, every: str = "1 minute", series: Sequence[str]
     return agg.select(*series, ts.alias("ts"), "value")
 
 
-def latest_value(points: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """Time and value of each series' most recent point."""
+def latest_value(points: DataFrame, series: Sequence[str] = SERIES,
+                 order: Sequence[str] = ("ts",)) -> DataFrame:
+    """Time and value of each series' most recent point.
+
+    Raw writes need no merging first when ``order`` ends with what decides
+    between writes of one point.
+    """
     agg = points.groupBy(*series).agg(
-        F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_l"))
+        F.max_by(F.struct("ts", "value"), F.struct(*order)).alias("_l"))
     return agg.select(*series, "_l.ts", "_l.value")
 
 
@@ -78,10 +83,11 @@ MEAN_BANDS = {
 }
 
 
-def latest_value_bands(points: DataFrame, steps: dict[str, B.Steps] | None = None) -> DataFrame:
+def latest_value_bands(points: DataFrame, steps: dict[str, B.Steps] | None = None,
+                       order: Sequence[str] = ("ts",)) -> DataFrame:
     """Gauge values: the latest point of chosen fields with its colour band."""
     steps = steps or LATEST_BANDS
-    latest = latest_value(points.filter(F.col("field").isin(list(steps))))
+    latest = latest_value(points.filter(F.col("field").isin(list(steps))), order=order)
     return latest.withColumn("band", B.band_by_key(F.col("field"), F.col("value"), steps))
 
 
@@ -250,19 +256,22 @@ def series_head(points: DataFrame, n: int = 100) -> DataFrame:
     return ranked.filter(F.col("n") <= n)
 
 
-def recent_panel(points: DataFrame, span: str = "5 minutes", every: str = "1 second") -> DataFrame:
+def recent_panel(points: DataFrame, span: str = "5 minutes", every: str = "1 second",
+                 resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per device: the window means of the ``span`` ending one second after its
     latest point, stamped at the window end.
 
     The per-device stop is an aggregate with one row per device, joined back
     by device id; the adaptive planner broadcasts it when its measured size
-    allows.
+    allows.  ``points`` may be raw writes if ``resolve`` merges them: only those
+    of the span are then merged.
     """
     stops = points.groupBy("device_id").agg(
         (F.max("ts") + F.expr("INTERVAL 1 SECOND")).alias("_stop"))
     recent = points.join(stops, "device_id").filter(
         (F.col("ts") >= F.col("_stop") - F.expr(f"INTERVAL {span}")) & (F.col("ts") < F.col("_stop")))
-    return downsample(recent.drop("_stop"), every)
+    recent = recent.drop("_stop")
+    return downsample(resolve(recent) if resolve else recent, every)
 
 
 def hourly_rollup(points: DataFrame, fields: Sequence[str] | None = None,

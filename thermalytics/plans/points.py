@@ -17,9 +17,13 @@ from thermalytics.sinks.point_store import read_store, upsert_points
 from thermalytics.sources.points import current_points, read_point_writes
 
 
-def _points(spark: SparkSession, root: str) -> DataFrame:
+def _writes(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return current_points(read_point_writes(spark, root))
+    return read_point_writes(spark, root)
+
+
+def _points(spark: SparkSession, root: str) -> DataFrame:
+    return current_points(_writes(spark, root))
 
 
 def points_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -56,18 +60,27 @@ def downsample_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly means of six core metrics per device, tagged with the date."""
-    return S.hourly_rollup(_points(spark, root))
+    """Hourly means of six core metrics per device, kept in the store as ``gpu_metrics_daily``.
+
+    A later run replaces the same hours; returned is what the store then holds.
+    """
+    store = run_folder(spark, "hourly-rollup")
+    means = S.hourly_rollup(_points(spark, root)).select(
+        F.lit("gpu_metrics_daily").alias("measurement"), "device_id", "field", "ts", "value",
+        F.current_timestamp().alias("written_at"))
+    upsert_points(spark, means, store, order="written_at")
+    return read_store(spark, store, order="written_at").select(
+        "device_id", F.date_format("ts", "yyyy-MM-dd").alias("date"), "field", "ts", "value")
 
 
 def latest_value(spark: SparkSession, root: str) -> DataFrame:
     """Most recent reading of every series."""
-    return S.latest_value(_points(spark, root))
+    return S.latest_value(_writes(spark, root), order=("ts", "write_seq"))
 
 
 def latest_value_bands(spark: SparkSession, root: str) -> DataFrame:
     """Latest load, power and temperatures with their colour band."""
-    return S.latest_value_bands(_points(spark, root))
+    return S.latest_value_bands(_writes(spark, root), order=("ts", "write_seq"))
 
 
 def series_mean_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +135,7 @@ def series_head(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_panel(spark: SparkSession, root: str) -> DataFrame:
     """One-second series of the five minutes ending at each device's latest point."""
-    return S.recent_panel(_points(spark, root))
+    return S.recent_panel(_writes(spark, root), resolve=current_points)
 
 
 def export_line_protocol(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermalytics.operators import sessions
-from thermalytics.session import use_utc
+from thermalytics.session import run_folder, use_utc
+from thermalytics.sinks.point_store import read_store, upsert_points
 from thermalytics.sources.samples import read_samples
 
 
@@ -41,8 +43,15 @@ def session_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Scenario-tagged points of load, temperature, power and clock."""
-    return session_points(spark, root)
+    """Scenario-tagged points of load, temperature, power and clock, as the point store then holds them.
+
+    A later run replaces the same points.
+    """
+    store = run_folder(spark, "session-points")
+    key = ["measurement", "device_id", "scenario", "field", "ts"]
+    points = session_points(spark, root)
+    upsert_points(spark, points.withColumn("written_at", F.current_timestamp()), store, key, "written_at")
+    return read_store(spark, store, key, "written_at").select(*points.columns)
 
 
 def scenario_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from thermalytics.catalog import READING_COLUMNS
 from thermalytics.operators import logparse as L
 from thermalytics.operators import messages as M
 from thermalytics.operators.shaping import merge_sources as merge
-from thermalytics.session import run_folder, spread, table_path, use_utc
+from thermalytics.session import run_folder, table_path, use_utc
 from thermalytics.sources.samples import read_samples
 
 SAMPLE_COLUMNS = ["device_id", "session_id", "seq", "ts", *READING_COLUMNS]
@@ -17,7 +17,7 @@ SAMPLE_COLUMNS = ["device_id", "session_id", "seq", "ts", *READING_COLUMNS]
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.parquet(table_path(root, "sensor_messages")))
+    return spark.read.parquet(table_path(root, "sensor_messages"))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -29,8 +29,9 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
     """History, log and topic samples stacked by column name."""
+    use_utc(spark)
     history = read_samples(spark, root).withColumn("source", F.lit("history"))
-    logs = L.log_samples(spread(spark.read.parquet(table_path(root, "log_lines")))).withColumn(
+    logs = L.log_samples(spark.read.parquet(table_path(root, "log_lines"))).withColumn(
         "source", F.lit("log"))
     topic = (M.decoded_samples(_messages(spark, root))
              .select("device_id", F.col("offset").alias("seq"), "ts", *READING_COLUMNS)
@@ -74,14 +75,30 @@ def stream_history_append(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
 
 
+def live_history_reports_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the topic's samples to the live history, compute the nightly reports from it, return the daily one.
+
+    The five report tables go to ``out``, or to a new shared folder.
+    """
+    from thermalytics.sinks.reports import write_reports
+    from thermalytics.sources.samples import read_live_history
+    from thermalytics.streaming.live import append_history
+
+    live = run_folder(spark, "live-history")
+    append_history(_stream(spark, root), f"{live}/history", f"{live}/_checkpoint")
+    out = out or run_folder(spark, "live-reports")
+    write_reports(read_live_history(spark, f"{live}/history"), out)
+    return spark.read.parquet(f"{out}/daily_statistics")
+
+
 def live_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     """The live job over the stored topic records; returns the window metrics."""
     from thermalytics.operators.windows import WINDOW_METRIC_COLUMNS
-    from thermalytics.streaming.live import read_keyed, run_live_job
+    from thermalytics.streaming.live import WINDOW_KEY, read_keyed, run_live_job
 
     out = run_folder(spark, "live-job")
     run_live_job(_stream(spark, root), out)
-    current = read_keyed(spark, f"{out}/windows")
+    current = read_keyed(spark, f"{out}/windows", WINDOW_KEY)
     return current.select("device_id", *WINDOW_METRIC_COLUMNS)
 
 
@@ -96,11 +113,11 @@ def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
     """Latest temperature, load and power per device, kept by a stream."""
-    from thermalytics.streaming.live import latest_values_stream, read_keyed
+    from thermalytics.streaming.live import LATEST_KEY, latest_values_stream, read_keyed
 
     out = run_folder(spark, "latest-values")
     latest_values_stream(_stream(spark, root), f"{out}/latest", f"{out}/_checkpoint")
-    return read_keyed(spark, f"{out}/latest").select(
+    return read_keyed(spark, f"{out}/latest", LATEST_KEY).select(
         "device_id", "field", "ts", "value")
 
 
@@ -125,5 +142,5 @@ def stream_points_loader(spark: SparkSession, root: str) -> DataFrame:
     curated = {generic_name(r["header_name"]): r["curated_name"] for r in catalog.collect()}
     out = run_folder(spark, "topic-points")
     points_stream(spark, _stream(spark, root), f"{out}/store", f"{out}/_checkpoint", curated)
-    return read_store(spark, f"{out}/store").select("measurement", "device_id", "field", "ts",
-                                                      "value")
+    return read_store(spark, f"{out}/store", order="arrival").select(
+        "measurement", "device_id", "field", "ts", "value")

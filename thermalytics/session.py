@@ -54,15 +54,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df, min_partitions: int | None = None):
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    session's parallelism) when a scan yields fewer.
+def _status(spark: SparkSession, path: str):
+    """What the file system that holds ``path`` knows about it; None if there is nothing."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(target) if files.exists(target) else None
 
-    Parsing text is CPU-bound, and a small table stored as one Parquet row
-    group is read by a single task.  Large inputs already scan as many splits
-    and pass through unchanged, so no shuffle is added where it would not pay.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()

@@ -17,12 +17,15 @@ SOURCE = "source_file"
 def write_record_archive(records: DataFrame, path: str, source: str = "session_id") -> None:
     """Write ``records`` as gzipped JSON Lines under ``path/source_file=<name>/``.
 
+    The archive at ``path`` is written as a whole, so repeating a batch leaves
+    one copy of its records.
+
     One shuffle places each source file's records in one task; the record
     count is then a window over that partitioning, with no second shuffle.
     """
     tagged = records.withColumn(SOURCE, F.col(source)).repartition(SOURCE)
     tagged = tagged.withColumn("record_count", F.count(F.lit(1)).over(Window.partitionBy(SOURCE)))
-    (tagged.write.mode("append").option("compression", "gzip").option("ignoreNullFields", "false")
+    (tagged.write.mode("overwrite").option("compression", "gzip").option("ignoreNullFields", "false")
      .partitionBy(SOURCE).json(path))
 
 

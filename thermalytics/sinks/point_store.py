@@ -1,84 +1,64 @@
 """A point store on plain Parquet, partitioned by measurement and date.
 
-A write to the same point key replaces the earlier one when its ordering value
-is higher, so loading a batch twice, or replaying one, changes nothing.  Each
-upsert reads only the partitions the batch touches (dynamic partition pruning
-on the join with the touched keys), merges them with the batch, writes the
-result to a staging folder, and then replaces exactly those partitions from the
-staged copy.  The store is single-writer; a failed replace can be repeated from
-the staged copy.
+Every load only adds its own rows.  A write to the same point key replaces the
+earlier one when its ordering value is higher, and readers apply that rule, so
+loading a batch twice, or replaying one, changes nothing.  Nothing stored is ever
+rewritten: a small batch costs a small write, a load that stops half-way leaves
+the store as it was, and several writers may load at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalytics.session import run_folder
+from thermalytics.operators.points import resolve_latest
+from thermalytics.session import exists
 from thermalytics.sources.points import POINT_KEY
 
 PARTITIONS = ("measurement", "date")
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store)
-    except AnalysisException:
+def read_store(spark: SparkSession, store: str, key: Sequence[str] = POINT_KEY,
+               order: str = "write_seq") -> DataFrame | None:
+    """Current content: for each ``key`` the row with the greatest ``order``; None before the first load.
+
+    The partition columns depend on the key, so filters on those that belong to
+    it, and on ``date`` when a query adds one, skip whole folders.
+    """
+    if not exists(spark, store):
         return None
+    try:
+        writes = spark.read.parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # every load so far was empty
+            return None
+        raise
+    keys = [*key, *(c for c in PARTITIONS if c in writes.columns and c not in key)]
+    return resolve_latest(writes, keys, order, [c for c in writes.columns if c not in keys])
 
 
 def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
                   key: Sequence[str] = POINT_KEY, order: str = "write_seq") -> None:
-    """Merge ``batch`` into the point store at ``store``; the greatest ``order`` wins."""
+    """Load ``batch`` into the point store at ``store``; the greatest ``order`` wins."""
     upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS)
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
                  order: str, time_col: str | None = "ts",
                  partitions: Sequence[str] = PARTITIONS) -> None:
-    """Merge ``batch`` into the Parquet table at ``path``: one row per ``key``,
-    the row with the greatest ``order`` wins.
+    """Add ``batch`` to the Parquet table at ``path``, one row per ``key``.
 
-    With ``time_col`` a ``date`` column is derived from it; ``partitions``
-    must be functions of the key so that a key always lands in the same
-    partition.  The batch is persisted (memory, spilling to disk) while it is
-    read for the touched partitions and for the merge, so its lineage runs
-    once.  Rows are rebalanced by the partition columns before writing: the
-    adaptive planner packs small partitions into one file and splits a large
-    one over several tasks, so files stay few and no partition lands in a
-    single task.  Existing data is replaced only partition by partition, from
-    a staged copy of the merged rows.
+    With ``time_col`` a ``date`` column is derived from it; ``partitions`` must be
+    functions of the key so that a key always lands in the same partition.  Rows
+    are rebalanced by the partition columns, so that small partitions get one
+    file and large ones several.  An empty batch adds nothing.
     """
-    parts = list(partitions)
     if time_col is not None:
         batch = batch.withColumn("date", F.to_date(time_col))
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if batch.isEmpty():
-            return
-        cols = batch.columns
-        existing = read_store(spark, path)
-        if existing is not None:
-            touched = batch.select(*parts).distinct()
-            current = existing.join(touched, parts, "left_semi").select(*cols)
-            merged = current.unionByName(batch)
-        else:
-            merged = batch
-        keep = [c for c in cols if c not in key]
-        resolved = (merged.groupBy(*key).agg(F.max_by(F.struct(*keep), F.col(order)).alias("_r"))
-                    .select(*key, "_r.*").select(*cols).hint("rebalance", *parts))
-        if existing is None:
-            # Nothing is read back from the table, so it can be written in place.
-            resolved.write.mode("append").partitionBy(*parts).parquet(path)
-            return
-        staging = run_folder(spark, "upsert-staging")
-        resolved.write.partitionBy(*parts).parquet(staging)
-    finally:
-        batch.unpersist()
-    staged = spark.read.schema(batch.schema).parquet(staging).select(*cols)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    rows = resolve_latest(batch, key, order, [c for c in batch.columns if c not in key])
+    (rows.select(*batch.columns).hint("rebalance", *partitions)
+     .write.mode("append").partitionBy(*partitions).parquet(path))

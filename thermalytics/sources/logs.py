@@ -20,7 +20,7 @@ def _to_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, "\n$", "")
     parts = files.select(F.col("_metadata.file_path").alias("file_path"),
                          F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
-    return parts.select(F.url_decode("file_path").alias("file_path"),
+    return parts.select(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
                         F.col("line_no").cast("long").alias("line_no"), "line")
 
 

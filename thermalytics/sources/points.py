@@ -53,8 +53,16 @@ def select_series(points: DataFrame, measurement: str | None = None,
 
 
 def time_range(df: DataFrame, start=None, stop=None, col: str = "ts") -> DataFrame:
-    """Half-open range ``start <= ts < stop``; either bound may be omitted."""
+    """Half-open range ``start <= ts < stop``; either bound may be omitted.
+
+    A store partitioned by ``date`` is read only for the days of the range.
+    """
     out = df
+    if "date" in df.columns:
+        if start is not None:
+            out = out.filter(F.col("date") >= F.to_date(F.lit(start).cast("timestamp")))
+        if stop is not None:
+            out = out.filter(F.col("date") <= F.to_date(F.lit(stop).cast("timestamp")))
     if start is not None:
         out = out.filter(F.col(col) >= F.lit(start).cast("timestamp"))
     if stop is not None:

@@ -38,6 +38,16 @@ def read_samples(spark: SparkSession, root: str, table: str = "gpu_samples") ->
     return typed_samples(spark.read.parquet(table_path(root, table)))
 
 
+def read_live_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history that the live job appends, as typed samples.
+
+    Messages have no number of their own; their offset and partition give one
+    that grows with receipt order in each partition and never repeats.
+    """
+    raw = spark.read.parquet(path)
+    return typed_samples(raw.withColumn("seq", F.col("offset") * 65536 + F.col("partition")))
+
+
 def timed(samples: DataFrame) -> DataFrame:
     """Only samples whose time could be read."""
     return samples.filter(F.col("ts").isNotNull())

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermalytics.session import table_path
+from thermalytics.session import is_folder, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder for that file name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

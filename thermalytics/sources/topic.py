@@ -19,8 +19,7 @@ def read_topic(spark: SparkSession, brokers: str, topic: str = TOPIC, start: str
     """Subscribe to ``topic``; ``start`` is 'latest', 'earliest' or a JSON offset map."""
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", brokers)
-              .option("subscribe", topic).option("startingOffsets", start)
-              .option("failOnDataLoss", "false"))
+              .option("subscribe", topic).option("startingOffsets", start))
     if stream and max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets)
     return reader.load()

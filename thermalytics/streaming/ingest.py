@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from thermalytics.operators import logparse as L
 from thermalytics.operators import sessions as S
 from thermalytics.operators.series import hourly_rollup
-from thermalytics.sinks.archive import write_record_archive
 from thermalytics.sinks.point_store import read_store, upsert_points
 from thermalytics.sinks.topic import publish
-from thermalytics.session import spread
 
 
 def _file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -40,16 +38,40 @@ def _file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def content_digests(lines: DataFrame) -> DataFrame:
+    """Per file the MD5 of its text: file_path, content_md5.
+
+    It is that of a plain UTF-8 file whose last line has no line end.  A log file
+    is a few MB, so its lines fit in one row.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    text = F.array_join(F.transform(ordered, lambda x: x["line"]), "\n")
+    return lines.groupBy("file_path").agg(F.md5(F.encode(text, "UTF-8")).alias("content_md5"))
+
+
+def archive_messages(messages: DataFrame, path: str) -> None:
+    """Archive accepted lines per file, each with the file's name and record count."""
+    source = L.session_of(F.col("file_path"))
+    counts = messages.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
+    archived = messages.join(counts, "file_path").select(
+        source.alias("source_file"),
+        F.concat(F.lit('{"source_file":'), L.json_text(source), F.lit(',"record_count":'),
+                 F.col("_n").cast("string"), F.lit(',"record":'), F.col("value"),
+                 F.lit("}")).alias("value"))
+    (archived.repartition("source_file").write.mode("overwrite").option("compression", "gzip")
+     .partitionBy("source_file").text(path))
+
+
 def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
     """Ingest the log files of one micro-batch into the stores under ``out``."""
-    lines = spread(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         samples = L.log_samples(lines, keep_path=True).persist(StorageLevel.MEMORY_AND_DISK)
         results = _file_results(lines, samples).persist(StorageLevel.MEMORY_AND_DISK)
 
-        # Archive the parsed samples, one gzipped JSON archive per source file.
+        # Archive every accepted record with all its cells, one gzipped archive per source file.
         archive = f"{out}/archive/batch={batch_id}"
-        write_record_archive(samples.drop("file_path"), archive, source="session_id")
+        archive_messages(L.line_messages(lines), archive)
 
         # Every numeric reading as a point under its generic name.
         pts = L.log_points(lines).select(
@@ -66,19 +88,18 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
 
         # Hourly rollup of every date this batch touched, from the whole store.
         dates = pts.select(F.to_date("ts").alias("date")).distinct()
-        store = read_store(spark, f"{out}/gpu_metrics").join(dates, "date", "left_semi")
-        rollup = (hourly_rollup(store).withColumn("measurement", F.lit("gpu_metrics_daily"))
-                  .withColumn("batch", F.lit(batch_id)))
-        upsert_points(spark, rollup, f"{out}/gpu_metrics_daily", order="batch")
-
-        # One ledger row per file, and the per-file result.
-        fingerprint = lines.groupBy("file_path").agg(
-            F.format_string("%016x", F.bit_xor(F.xxhash64("line_no", "line"))).alias("content_hash"))
-        ledger = results.join(fingerprint, "file_path").select(
-            F.col("file_path").alias("path"), "content_hash",
+        store = read_store(spark, f"{out}/gpu_metrics", order="source")
+        if store is not None:  # None until some file has brought a numeric reading
+            rollup = (hourly_rollup(store.join(dates, "date", "left_semi"))
+                      .withColumn("measurement", F.lit("gpu_metrics_daily")).withColumn("batch", F.lit(batch_id)))
+            upsert_points(spark, rollup, f"{out}/gpu_metrics_daily", order="batch")
+
+        # One ledger row per file, with the digest that the next run's file gate compares.
+        ledger = results.join(content_digests(lines), "file_path").select(
+            F.col("file_path").alias("path"), "content_md5",
             F.current_timestamp().alias("processed_at"),
-            F.concat(F.lit(archive + "/source_file="), F.col("session_id")).alias("archive_key"),
-            F.col("samples").alias("records"), "scenario")
+            F.concat(F.lit(archive + "/source_file="), F.col("session_id")).alias("s3_key"),
+            F.col("records_parsed").alias("records"), "scenario")
         ledger.write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
         results.write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
         for df in (pts, results, samples):
@@ -106,15 +127,8 @@ def forward_logs(spark: SparkSession, lines: DataFrame, out: str,
     name and count, publish one JSON message per accepted line, and return the
     per-file counts."""
     msgs = L.line_messages(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    src = L.session_of(F.col("file_path"))
     counts = msgs.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    archived = msgs.join(counts, "file_path").select(
-        src.alias("source_file"),
-        F.concat(F.lit('{"source_file":'), L.json_text(src), F.lit(',"record_count":'),
-                 F.col("_n").cast("string"), F.lit(',"record":'), F.col("value"),
-                 F.lit("}")).alias("value"))
-    (archived.repartition("source_file").write.option("compression", "gzip")
-     .partitionBy("source_file").text(f"{out}/archive"))
+    archive_messages(msgs, f"{out}/archive")
     topic = f"{out}/topic"
     publish(msgs.select(L.device_of(F.col("file_path")).alias("key"), "value", "file_path"),
             brokers=brokers, path=None if brokers else topic, extra=["file_path"])

@@ -21,6 +21,8 @@ from thermalytics.operators import alerts, windows
 from thermalytics.operators import messages as M
 
 WATERMARK = "1 minute"
+WINDOW_KEY = ("device_id", "window_start")
+LATEST_KEY = ("device_id", "field")
 HISTORY_COLUMNS = ["partition", "offset", "device_id", "ts", "date", *HISTORY_READINGS,
                    *alerts.ALERT_COLUMNS]
 
@@ -61,9 +63,11 @@ def _keyed_sink(path: str, key: Sequence[str], time_col: str | None,
     return write
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows of a keyed update sink."""
-    return spark.read.parquet(path).drop("_batch", "date")
+def read_keyed(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """Current rows of a keyed update sink: those of each key's last batch."""
+    from thermalytics.sinks.point_store import read_store
+
+    return read_store(spark, path, key, "_batch").drop("_batch", "date")
 
 
 def keep_windows(messages: DataFrame, path: str, checkpoint: str, every: str = "30 seconds",
@@ -75,7 +79,7 @@ def keep_windows(messages: DataFrame, path: str, checkpoint: str, every: str = "
     """
     decoded = M.decoded_samples(messages).withWatermark("ts", delay)
     metrics = windows.windowed_metrics(alerts.flag_anomalies(decoded), every)
-    sink = _keyed_sink(path, ["device_id", "window_start"], "window_start", ["date"])
+    sink = _keyed_sink(path, WINDOW_KEY, "window_start", ["date"])
     writer = (metrics.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return _finish(writer, once)
@@ -130,7 +134,7 @@ def latest_values_stream(messages: DataFrame, path: str, checkpoint: str, once:
     latest = long.groupBy("device_id", "field").agg(
         F.max_by(F.struct("ts", "value"), F.struct("ts", "partition", "offset")).alias("_l"))
     out = latest.select("device_id", "field", "_l.ts", "_l.value")
-    sink = _keyed_sink(path, ["device_id", "field"], None, ["field"])
+    sink = _keyed_sink(path, LATEST_KEY, None, ["field"])
     writer = (out.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return _finish(writer, once)
@@ -171,14 +175,12 @@ def points_stream(spark: SparkSession, messages: DataFrame, store: str, checkpoi
     ``curated`` maps reading columns to curated field names.  Within the store
     a point's value comes from the message with the latest broker time, then
     highest partition and offset, so replays and reordering do not matter.
-    Undecodable messages are skipped and the stream goes on.  Each micro-batch
-    of raw records is spread over the cluster before decoding.
+    Undecodable messages are skipped and the stream goes on.
     """
-    from thermalytics.session import spread
     from thermalytics.sinks.point_store import upsert_points
 
     def load(df: DataFrame, batch_id: int) -> None:
-        upsert_points(spark, curated_point_batch(spread(df), curated), store, order="arrival")
+        upsert_points(spark, curated_point_batch(df, curated), store, order="arrival")
 
     writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _finish(writer, once)
