@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3
+#: The pages of one site are dealt into so many parts when they meet its lines.
+PARTS = 64
 
 
 def line_key(line: Column) -> Column:
@@ -38,15 +40,18 @@ def drop_site_lines(docs: DataFrame, *, site: str = "source", text: str = "text"
     Rows without a site form one site of their own.  Null texts stay null; blank
     lines are lines like others; a page of nothing but boilerplate becomes
     empty.  Every row stays, repeated rows too, with its other columns.  A site
-    that holds many of the pages is split by Spark's adaptive skew handling.
+    that holds many of the pages is dealt to :data:`PARTS` tasks.
     """
     common = boilerplate(docs, site=site, text=text, max_ratio=max_ratio, min_pages=min_pages).select(
-        F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    joined = docs.withColumn("_key", F.coalesce(F.col(site).cast("string"), F.lit(""))).join(
-        common, F.col("_key") == F.col("_site"), "left")
+        F.col("site").alias("_site"), F.col("lines").alias("_lines"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    hashed = [F.col(name) for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
+    joined = docs.withColumn("_key", F.coalesce(F.col(site).cast("string"), F.lit(""))).withColumn(
+        "_own", F.pmod(F.xxhash64(*hashed), F.lit(PARTS)).cast("int")).join(
+        common, (F.col("_key") == F.col("_site")) & (F.col("_own") == F.col("_part")), "left")
     lines = F.split(F.col(text), "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("_lines", line_key(line)))
     cleaned = joined.withColumn("_left", F.when(F.col("_lines").isNotNull(), left).otherwise(lines))
     return cleaned.withColumn(
         "n_dropped_lines", F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)).cast("long")).withColumn(
-        text, F.array_join("_left", "\n")).drop("_key", "_site", "_lines", "_left")
+        text, F.array_join("_left", "\n")).drop("_key", "_own", "_site", "_part", "_lines", "_left")
