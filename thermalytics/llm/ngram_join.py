@@ -84,7 +84,7 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def first_ngrams(sets: DataFrame) -> DataFrame:
-    """A row for each of the first n-grams of each document: id, gram.
+    """The first n-grams of each document, smallest hash first: id, first.
 
     The common n-grams number at most LISTED * COMMON, whatever the corpus.
     """
@@ -101,9 +101,22 @@ def first_ngrams(sets: DataFrame) -> DataFrame:
             order = np.lexsort((np.arange(len(grams)), np.isin(grams, common), rows))
             place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chosen = order[place < FIRST]
-            yield pd.DataFrame({"id": batch["id"].to_numpy()[rows[chosen]], "gram": grams[chosen]})
+            ends = np.cumsum(np.minimum(sizes, FIRST))
+            yield pd.DataFrame({"id": batch["id"], "first": [
+                np.sort(grams[chosen[end - min(size, FIRST):end]]) for end, size in zip(ends, sizes, strict=True)]})
 
-    return sets.select("id", "listed").mapInPandas(choose, "id long, gram long")
+    return sets.select("id", "listed").mapInPandas(choose, "id long, first array<long>")
+
+
+def shared_ngrams(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row how many values the sorted rows of ``a`` and ``b`` share, and the smallest of them.
+
+    Short rows are padded with the largest value, which counts for nothing.
+    """
+    end = np.iinfo(np.int64).max
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    same = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != end)
+    return same.sum(axis=1), np.where(same, both[:, 1:], end).min(axis=1)
 
 
 def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -211,33 +224,41 @@ class CountTree:
         return self.order[a], self.order[b]
 
 
-def candidates(grams: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs (a, b) that share first n-grams, have different labels and pass the bound of the count vectors.
 
-    ``sets`` has id, label and counts.  An n-gram with more than TOGETHER
+    ``sets`` has id, label, first and counts.  An n-gram with more than TOGETHER
     documents is dealt into parts, and each pair of parts is a group of its own.
+    A pair meets once for every n-gram it shares; the smallest one reports it.
     """
-    labelled = grams.join(sets.select("id", "label"), "id")
+    labelled = sets.select("id", "label", F.explode("first").alias("gram"))
     mixed = labelled.groupBy("gram").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
     parts = (F.col("n") / TOGETHER).cast("int") + 1
     rows = (labelled.join(mixed.select("gram", parts.alias("parts")), "gram")
             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select("id", "label", "gram", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-            .join(sets.select("id", "counts"), "id"))
+            .select("id", "label", "gram", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+            .join(sets.select("id", "first", "counts"), "id"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _runs(batches, ["gram", "x", "y"]):
             points = np.frombuffer(b"".join(group["counts"]), "<u4").reshape(-1, GROUPS)
-            a, b = CountTree(points, percent).pairs(group["label"].to_numpy())
-            if len(a):
-                ids = group["id"].to_numpy()
-                yield pd.DataFrame({"a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b])})
+            found = CountTree(points, percent).pairs(group["label"].to_numpy())
+            ids, own, gram = group["id"].to_numpy(), group["own"].to_numpy(), group["gram"].iloc[0]
+            first = np.full((len(group), FIRST), np.iinfo(np.int64).max)
+            for row, grams in zip(first, group["first"], strict=True):
+                row[:len(grams)] = grams
+            within = group["x"].iloc[0] == group["y"].iloc[0]
+            for start in range(0, len(found[0]), 65536):
+                a, b = (side[start:start + 65536] for side in found)
+                shared, least = shared_ngrams(first[a], first[b])
+                here = (shared >= SHARED) & (least == gram) & (within | (own[a] != own[b]))
+                a, b = ids[a[here]], ids[b[here]]
+                yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return (rows.repartition("gram", "x", "y").sortWithinPartitions("gram", "x", "y")
-            .select("id", "label", "gram", "x", "y", "counts").mapInPandas(search, "a long, b long")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SHARED).select("a", "b"))
+            .select("id", "label", "gram", "own", "x", "y", "first", "counts").mapInPandas(search, "a long, b long"))
 
 
 def typical_pairs(grams: DataFrame) -> DataFrame:
@@ -273,16 +294,16 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
     named = full.groupBy("set_id").agg(F.min("id").alias("set_of"))
     sets = stage(full.join(named, "set_id").where("id = set_of").select("id", "listed", "counts")
                  .dropDuplicates(["id"]), "sets")
-    grams = stage(first_ngrams(sets), "first-ngrams")
+    first = stage(first_ngrams(sets), "first-ngrams")
 
     # First each document is compared with the most typical one around it, which joins large groups at small cost.
-    near = linked(typical_pairs(grams), docs, words, percent)
+    near = linked(typical_pairs(first.select("id", F.explode("first").alias("gram"))), docs, words, percent)
     joined = stage(components(near), "near-components")
 
     # Then whatever is not yet in one component is searched for further links.
-    labelled = stage(sets.select("id", "counts").join(joined, "id", "left").select(
-        "id", "counts", F.coalesce("component", "id").alias("label")), "labelled-sets")
-    more = linked(candidates(grams, labelled, percent), docs, words, percent)
+    labelled = stage(sets.select("id", "counts").join(first, "id").join(joined, "id", "left").select(
+        "id", "first", "counts", F.coalesce("component", "id").alias("label")), "labelled-sets")
+    more = linked(candidates(labelled, percent), docs, words, percent)
     joined = stage(components(near.unionByName(more)), "components")
 
     found = every.join(named, "set_id", "left").join(joined.withColumnRenamed("id", "set_of"), "set_of", "left")
