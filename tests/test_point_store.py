@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from thermalytics.plans.logs import log_point_batch
+from thermalytics.sinks.compaction import compact_points
 from thermalytics.sinks.point_store import read_store, upsert_points
+from thermalytics.sources.points import current_points
 
 SCHEMA = "measurement string, device_id string, field string, ts timestamp, value double, write_seq long"
 T = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -37,3 +39,19 @@ def test_reloading_logs_leaves_the_store_unchanged(spark, odd):
     assert once_rows == twice_rows
     fresh = read_store(spark, store, order="source")
     assert fresh.groupBy("device_id", "field", "ts").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_compaction_keeps_current_points_and_settles(spark, odd):
+    writes = spark.read.parquet(os.path.join(odd, "metric_points.parquet"))
+    folder = tempfile.mkdtemp(prefix="store-")
+    first = compact_points(writes, folder + "/once").collect()
+    once = spark.read.parquet(folder + "/once")
+    again = compact_points(once, folder + "/twice").collect()
+    assert any(r.writes_after < r.writes_before for r in first)
+    assert all(r.writes_after == r.writes_before for r in again)
+    assert [r.closed for r in sorted(first)].count(False) == 1
+
+    def current(rows):
+        return sorted(current_points(rows).collect())
+
+    assert current(once) == current(writes)

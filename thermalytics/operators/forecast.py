@@ -86,3 +86,32 @@ def temperature_forecast(samples: DataFrame | None = None, holdout: float = 0.2,
     return model.join(acc, list(by), "left").select(
         *by, "train_minutes", "test_minutes", "intercept", "coef_load", "coef_power", "mae", "rmse",
         "baseline_mae")
+
+
+def recent_features(features: DataFrame, minutes: int = 5, by: Sequence[str] = BY_DEVICE) -> DataFrame:
+    """Per device and minute its temperature, and the mean load and power of the ``minutes`` before it.
+
+    Every minute is handed on to the ones that follow it, so this is one grouped
+    aggregation and a busy device is not gathered in one task.  The minutes after
+    a device's last reading have features too, but no temperature yet.
+    """
+    now = F.col("ahead") == 0
+    handed = features.select("*", F.explode(F.sequence(F.lit(0), F.lit(minutes))).alias("ahead"))
+    later = F.timestamp_seconds(F.unix_seconds("ts") + 60 * F.col("ahead"))
+    return handed.groupBy(*by, later.alias("ts")).agg(
+        F.max(F.when(now, F.col("temp"))).alias("temp"), F.avg(F.when(~now, F.col("load"))).alias("load"),
+        F.avg(F.when(~now, F.col("power"))).alias("power")).where("load is not null")
+
+
+def forecast_temperature(features: DataFrame, holdout: float = 0.2, by: Sequence[str] = BY_DEVICE) -> DataFrame:
+    """Predicted temperature for each device's latest ``holdout`` share of minutes and those to come.
+
+    The model is fitted on the earlier minutes only.  ``gpu_temperature`` is what
+    was measured, null where that is still to come.
+    """
+    known = features.where("temp is not null")
+    cut = known.groupBy(*by).agg(F.percentile_approx(F.unix_seconds("ts"), 1.0 - holdout, 10000).alias("_cut"))
+    late = F.unix_seconds("ts") > F.col("_cut")
+    model = fit_temperature_model(known.join(cut, list(by)).where(~late), by)
+    return predict_temperature(features.join(cut, list(by)).where(late), model, by).select(
+        *by, "ts", F.col("predicted").alias("predicted_gpu_temperature"), F.col("temp").alias("gpu_temperature"))

@@ -184,3 +184,19 @@ def compare_before_after(samples: DataFrame, cut: str, by: Sequence[str] = BY_DE
         "change_p95": F.col("p95_after") - F.col("p95_before"),
         "change_max": F.col("max_after") - F.col("max_before"),
     })
+
+
+def fleet_comparison(samples: DataFrame, by: Sequence[str] = BY_DEVICE) -> DataFrame:
+    """Each device's median GPU temperature per load band against the median device's.
+
+    Every device weighs the same in the fleet's median, however many samples it
+    sent.  Samples without load or temperature are left out.
+    """
+    load = F.col("gpu_load")
+    band = F.when(load < 10, "idle").when(load >= 70, "under_load").otherwise("medium")
+    devices = (samples.dropna(subset=["gpu_load", "gpu_temperature"]).groupBy(*by, band.alias("load_band"))
+               .agg(F.count(F.lit(1)).alias("samples"), F.median("gpu_temperature").alias("p50_gpu_temp")))
+    fleet = devices.groupBy("load_band").agg(F.median("p50_gpu_temp").alias("fleet_p50"))
+    return devices.join(fleet, "load_band").select(
+        *by, "load_band", "samples", "p50_gpu_temp", "fleet_p50",
+        (F.col("p50_gpu_temp") - F.col("fleet_p50")).alias("difference"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermalytics.functions import bands as B
 from thermalytics.operators.sessions import bucket_of
+from thermalytics.sources.points import current_points, select_series, time_range
 
 SERIES = ("device_id", "field")
 
@@ -288,3 +289,18 @@ def hourly_rollup(points: DataFrame, fields: Sequence[str] | None = None,
     means = downsample(pts.withColumn("field", f), "1 hour", stamp="start")
     return means.select("device_id", F.date_format("ts", "yyyy-MM-dd").alias("date"),
                         "field", "ts", "value")
+
+
+def panel_range(writes: DataFrame, now, look_back: str, sensors: dict[str, Sequence[str]], every: str = "10 minutes",
+                measurement: str = "gpu_metrics") -> DataFrame:
+    """Means of chosen sensors over the ``look_back`` before ``now``, stamped at the window end.
+
+    ``sensors`` maps a sensor to the spellings it is stored under; the latest
+    write over all spellings counts.  The range and the selection are applied to
+    the raw writes, so other days and series are never read or shuffled.
+    """
+    stop = F.lit(now).cast("timestamp")
+    chosen = select_series(time_range(writes, stop - F.expr(f"INTERVAL {look_back}"), stop), measurement,
+                           [name for names in sensors.values() for name in names])
+    sensor = F.coalesce(*[F.when(F.col("field").isin(list(names)), F.lit(name)) for name, names in sensors.items()])
+    return downsample(current_points(chosen.withColumn("field", sensor)), every)

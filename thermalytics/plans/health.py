@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermalytics.operators import health
-from thermalytics.session import use_utc
+from thermalytics.operators.forecast import forecast_temperature, minute_features, recent_features
+from thermalytics.session import run_folder, use_utc
 from thermalytics.sources.samples import read_samples
 
 # Cut-over date of the before/after comparison.
@@ -53,16 +54,16 @@ def compare_before_after(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Per device linear temperature model on load and power, with held-out accuracy."""
-    from thermalytics.operators.forecast import minute_features
-    from thermalytics.operators.forecast import temperature_forecast as forecast
-    from thermalytics.session import run_folder
-
-    # One-minute features are a sixtieth of the samples; writing them once cuts
-    # the lineage so the three reads below do not each rescan the history.
+    """GPU temperature per device and minute, predicted from the load and power of the minutes before."""
+    # One-minute features are a sixtieth of the samples; written once, they are not computed for every use.
     table = run_folder(spark, "forecast-features")
-    minute_features(_samples(spark, root)).write.parquet(table)
-    return forecast(features=spark.read.parquet(table))
+    recent_features(minute_features(_samples(spark, root))).write.parquet(table)
+    return forecast_temperature(spark.read.parquet(table))
+
+
+def fleet_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Devices against their peers: median GPU temperature at idle, medium and heavy load."""
+    return health.fleet_comparison(_samples(spark, root))
 
 
 def throttling_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from thermalytics.operators import points as P
 from thermalytics.operators import series as S
+from thermalytics.operators.wear import hardware_wear as wear
 from thermalytics.session import run_folder, table_path, use_utc
+from thermalytics.sinks.compaction import compact_points
 from thermalytics.sinks.exports import read_csv_table, write_csv_table
 from thermalytics.sinks.point_store import read_store, upsert_points
-from thermalytics.sources.points import current_points, read_point_writes
+from thermalytics.sources.points import current_points, read_point_writes, select_series
+
+PANEL_SENSORS = {"gpu_temperature": ["gpu_temperature"], "hot_spot": ["hot_spot", "hot_spot_temperature"]}
 
 
 def _writes(spark: SparkSession, root: str) -> DataFrame:
@@ -162,3 +166,19 @@ def downsample_series_10m(spark: SparkSession, root: str) -> DataFrame:
 def downsample_series_1h(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means of every series, stamped at the window end (moving-average panels)."""
     return S.downsample(_points(spark, root), "1 hour")
+
+
+def panel_range(spark: SparkSession, root: str, now: str = "2024-03-01 00:00:00", look_back: str = "30 days",
+                every: str = "10 minutes") -> DataFrame:
+    """Ten-minute means of the GPU's temperatures over a look-back range up to a given time."""
+    return S.panel_range(_writes(spark, root), now, look_back, PANEL_SENSORS, every)
+
+
+def hardware_wear(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of temperature, power and fan speed under load per device, to find cards that wear out."""
+    return wear(select_series(_writes(spark, root), "gpu_metrics"))
+
+
+def compact_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the points without the replaced writes of closed days; per day how far it shrank."""
+    return compact_points(_writes(spark, root), run_folder(spark, "compacted-points"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def _to_lines(files: DataFrame) -> DataFrame:
     raw = F.col("value")
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode(raw.cast("binary"), "ISO-8859-1"))
-    text = F.regexp_replace(text, "\n$", "")
+    text = F.regexp_replace(text, r"\n\z", "")
     parts = files.select(F.col("_metadata.file_path").alias("file_path"),
                          F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
     return parts.select(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
