@@ -10,6 +10,11 @@ arrive, each exactly once.
 
 from __future__ import annotations
 
+import gzip
+import zlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +41,39 @@ def stream_log_files(spark: SparkSession, path: str, glob: str = "*.txt*",
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _to_lines(reader.text(path, wholetext=True).select("value", "_metadata"))
+
+
+def _text_of(path: str, content: bytes) -> str:
+    """The text of one stored file; an error if it does not decompress to its end."""
+    raw = gzip.decompress(content) if path.endswith(".gz") else content
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
+
+
+def read_stored_files(files: DataFrame) -> DataFrame:
+    """Lines of log files kept as rows (path, content): file_path, line_no, line, problem.
+
+    A file that is empty or broken off gives one row, which has only the problem
+    and its path, and does not stop the others.  Spark has no function that
+    decompresses a column, so this runs in Python, a file at a time.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                lines, problem = [], None
+                try:
+                    lines = _text_of(path, content or b"").split("\n")
+                except (OSError, EOFError, zlib.error) as error:
+                    problem = str(error)
+                if lines and not lines[-1]:
+                    lines.pop()
+                if lines:
+                    yield pd.DataFrame({"file_path": path, "line_no": range(len(lines)), "line": lines, "problem": None})
+                else:
+                    yield pd.DataFrame({"file_path": [path], "line_no": pd.array([None], "Int64"), "line": [None],
+                                        "problem": [problem or "empty"]})
+
+    return files.where("path is not null").select("path", "content").mapInPandas(
+        read, "file_path string, line_no long, line string, problem string")
