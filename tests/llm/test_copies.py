@@ -129,6 +129,26 @@ def test_the_tree_finds_what_the_bound_allows():
         frozenset(p) for p in np.argwhere(allowed).tolist()}
 
 
+def test_each_candidate_pair_is_found_once_however_ngrams_are_dealt(spark, monkeypatch):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    texts = [" ".join(w if draw.random() > 0.02 else f"x{i}" for w in base) for i in range(40)]
+    sets = ngram_join.sketches(frame(spark, texts).select(F.col("doc_id").alias("id"), "text"))
+    rows = sets.join(ngram_join.first_ngrams(sets), "id").withColumn("label", F.col("id") % 7)
+    first = {r.id: set(r.first) for r in rows.select("id", "first").collect()}
+    allowed = {(a, b) for a in first for b in first if a > b and a % 7 != b % 7 and len(first[a] & first[b]) >= 3}
+    found = []
+    for together in (4096, 6):
+        monkeypatch.setattr(ngram_join, "TOGETHER", together)
+        pairs = [tuple(r) for r in ngram_join.candidates(rows).collect()]
+        assert len(pairs) == len(set(pairs))
+        found.append(set(pairs))
+    assert found[0] == found[1] <= allowed
+    sizes = {i: shingles(t) for i, t in enumerate(texts)}
+    assert {(a, b) for a, b in allowed if 4 * len(sizes[a] & sizes[b]) >= 3 * len(sizes[a] | sizes[b])} <= found[0]
+    assert found[0]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
