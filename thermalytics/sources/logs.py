@@ -11,6 +11,7 @@ arrive, each exactly once.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -43,15 +44,42 @@ def stream_log_files(spark: SparkSession, path: str, glob: str = "*.txt*",
     return _to_lines(reader.text(path, wholetext=True).select("value", "_metadata"))
 
 
-def _text_of(path: str, content: bytes) -> str:
-    """The text of one stored file; an error if it does not decompress to its end."""
-    raw = gzip.decompress(content) if path.endswith(".gz") else content
+UNREADABLE = (OSError, EOFError, zlib.error)
+
+
+def _bytes_of(path: str, content: bytes | None) -> bytes:
+    """What one stored file holds; an error if it does not decompress to its end."""
+    return gzip.decompress(content or b"") if path.endswith(".gz") else content or b""
+
+
+def _text_of(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
         return raw.decode("latin-1")
 
 
+def stored_digests(files: DataFrame) -> DataFrame:
+    """MD5 of the uncompressed content of files kept as rows: path, content_md5, problem.
+
+    A file that is empty or broken off has a problem instead of a digest.
+    """
+    def digest(path: str, content: bytes | None) -> tuple[str, str | None, str | None]:
+        try:
+            raw = _bytes_of(path, content)
+        except UNREADABLE as error:
+            return path, None, str(error)
+        return (path, hashlib.md5(raw).hexdigest(), None) if raw else (path, None, "empty")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [digest(*file) for file in zip(batch["path"], batch["content"], strict=True)]
+            yield pd.DataFrame(rows, columns=["path", "content_md5", "problem"])
+
+    return files.where("path is not null").select("path", "content").mapInPandas(
+        read, "path string, content_md5 string, problem string")
+
+
 def read_stored_files(files: DataFrame) -> DataFrame:
     """Lines of log files kept as rows (path, content): file_path, line_no, line, problem.
 
@@ -64,8 +92,8 @@ def read_stored_files(files: DataFrame) -> DataFrame:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 lines, problem = [], None
                 try:
-                    lines = _text_of(path, content or b"").split("\n")
-                except (OSError, EOFError, zlib.error) as error:
+                    lines = _text_of(_bytes_of(path, content)).split("\n")
+                except UNREADABLE as error:
                     problem = str(error)
                 if lines and not lines[-1]:
                     lines.pop()

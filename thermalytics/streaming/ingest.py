@@ -22,7 +22,8 @@ from thermalytics.sinks.point_store import read_store, upsert_points
 from thermalytics.sinks.topic import publish
 
 
-def _file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
+def file_results(lines: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per log file: how many lines were parsed and skipped, and its scenario."""
     audit = L.ingest_audit(lines)
     labels = samples.groupBy("file_path").agg(
         S.nonzero_load_mean().alias("_nz"), F.count(F.lit(1)).alias("_samples"))
@@ -67,7 +68,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         samples = L.log_samples(lines, keep_path=True).persist(StorageLevel.MEMORY_AND_DISK)
-        results = _file_results(lines, samples).persist(StorageLevel.MEMORY_AND_DISK)
+        results = file_results(lines, samples).persist(StorageLevel.MEMORY_AND_DISK)
 
         # Archive every accepted record with all its cells, one gzipped archive per source file.
         archive = f"{out}/archive/batch={batch_id}"
