@@ -37,6 +37,20 @@ def test_main_text_of_a_page():
         "Second one, linked, unclosed and long enough too.\nItem one\nItem two")
 
 
+def test_nested_sections_are_kept_whole():
+    """Sections of long and of short paragraphs, a headline and loose text, with and without an article element."""
+    long, short = [f"{i} " + "long text " * 40 for i in range(6)], [f"{i} " + "short one " * 12 for i in range(6)]
+    sections = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in part)}</section>" for part in (long, short))
+    inner = f"<h1>Headline</h1>{sections}loose words<p>{short[0]}</p>"
+    expected = [" ".join(x.split()) for x in ["Headline", *long, *short, "loose words", short[0]]]
+    links = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(8))
+    for page in (f"<article>{inner}</article>", f"<div>{inner}</div>", inner, f"<main><div>{inner}</div></main>"):
+        assert html_text.main_text(f"<body>{page}</body>").split("\n") == expected
+        assert html_text.main_text(f"<body><nav>menu</nav><div>{page}</div></body>").split("\n") == expected
+    for page in (f"<article>{inner}</article>", f"<div>{inner}</div>"):
+        assert html_text.main_text(f"<body><ul>{links}</ul>{page}</body>").split("\n") == expected
+
+
 def test_pages_without_text(spark):
     pages = [None, "", "<", "<p", "</p>", "<nav>menu</nav>", "plain words", "<div>" * 3000 + "deep", "<p>a&am"]
     rows = spark.createDataFrame([(i, None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")

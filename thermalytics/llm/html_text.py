@@ -2,8 +2,8 @@
 
 For every node of a page's tree, the density is its characters per tag, lowered
 by the share of both that links take.  The node whose child blocks have the
-largest summed density holds the article; parts beside it count too when they are as
-dense as the sparsest node on the path from the body to that node.
+largest summed density lies in the article.  The element around it that holds the
+content is kept whole, and so is what stands beside that, except for menus.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ WHOLE = frozenset(("html", "body", "main", "article"))
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th")}
 LIMITS = frozenset("ul ol dl table article section div body td th blockquote".split())
+#: A part beside the content is a menu if it has this many links and they make up most of its text.
+MENU_LINKS = 3
+#: Without an article or main element, the content is the first part around the densest node with this share of the text.
+NEARLY_ALL = 0.9
 FIELDS = "page_id long, url string, text string, n_chars long"
 
 
@@ -124,47 +128,51 @@ def _measure(nodes: list[Node]) -> None:
         node.total = node.total or node.density
 
 
-def _chosen(nodes: list[Node]) -> set[int]:
-    """The nodes whose text is the article's."""
-    live = [n for n in nodes if not n.drop and n.chars and n.tag not in INLINE]
-    if not live:
-        return set()
-    best = max(live, key=lambda n: n.total)
-    path, node = [], best
-    while node is not None:
-        path.append(node)
+def _content(nodes: list[Node]) -> Node:
+    """The element around the densest node that holds the page's content."""
+    root = nodes[0]
+    best = max((n for n in nodes if not n.drop and n.chars and n.tag not in INLINE), key=lambda n: n.total, default=root)
+    around, node = best, best
+    while node is not root:
+        if node.tag in ("main", "article"):
+            around = node
+        node = node.parent
+    if around.tag in ("main", "article"):
+        return around
+    while around.parent not in (None, root) and around.chars < NEARLY_ALL * root.chars:
+        around = around.parent
+    return around
+
+
+def _drop_menus(nodes: list[Node]) -> None:
+    """Drop what stands beside the content and consists of links; all other text belongs to the page."""
+    node = _content(nodes)
+    while node.parent is not None:
+        for part in node.parent.parts:
+            if isinstance(part, Node) and part is not node and part.tag not in INLINE:
+                part.drop = part.drop or part.link_tags >= MENU_LINKS and 2 * part.link_chars > part.chars
         node = node.parent
-    threshold = min(n.density for n in path)
-    chosen = {id(best)}
-    above = {id(n) for n in path}
-    for node in path[1:]:  # what stands beside the path and is as dense
-        for part in node.parts:
-            if isinstance(part, Node) and not part.drop and id(part) not in above and part.tag not in INLINE \
-                    and part.chars and part.density >= threshold > 0:
-                chosen.add(id(part))
-    return chosen
 
 
-def _blocks(root: Node, chosen: set[int]) -> Iterator[str]:
-    """Text blocks of the chosen nodes in page order, white space made single."""
+def _blocks(root: Node) -> Iterator[str]:
+    """Text blocks in page order without what is dropped, white space made single."""
     pieces: list[str] = []
-    stack: list[tuple[Node | str | None, bool]] = [(root, False)]
+    stack: list[Node | str | None] = [root]
     while stack:
-        part, inside = stack.pop()
-        if part is None or isinstance(part, Node) and part.tag not in INLINE:
+        part = stack.pop()
+        if isinstance(part, str):
+            pieces.append(part)
+            continue
+        if part is None or part.tag not in INLINE:
             if block := " ".join("".join(pieces).split()):
                 yield block
             pieces = []
-        if isinstance(part, str):
-            if inside:
-                pieces.append(part)
-        elif part is not None and not part.drop:
+        if part is not None and not part.drop:
             if part.tag == "br":
                 pieces.append(" ")
-            inside = inside or id(part) in chosen
             if part.tag not in INLINE:
-                stack.append((None, inside))
-            stack.extend((p, inside) for p in reversed(part.parts))
+                stack.append(None)
+            stack.extend(reversed(part.parts))
 
 
 def main_text(html: str | None) -> str:
@@ -175,7 +183,8 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     _measure(tree.nodes)
-    return "\n".join(_blocks(tree.root, _chosen(tree.nodes)))
+    _drop_menus(tree.nodes)
+    return "\n".join(_blocks(tree.root))
 
 
 def extract_main_text(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
