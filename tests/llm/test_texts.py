@@ -51,6 +51,26 @@ def test_nested_sections_are_kept_whole():
         assert html_text.main_text(f"<body><ul>{links}</ul>{page}</body>").split("\n") == expected
 
 
+def test_wrappers_around_the_page_are_kept():
+    """Open heads, a form around everything and classes that only mention a part of the page."""
+    text = "<h1>Headline</h1><p>" + "some words " * 30 + "</p><p>Short end</p>"
+    expected = ["Headline", ("some words " * 30).strip(), "Short end"]
+    talk = "<div id=comments>" + "<article class=comment><p>I disagree at length. </p></article>" * 40 + "</div>"
+    side = "<div class=sidebar><p>About this site</p></div><form><label>Mail</label></form>"
+    head = "<head><title>T</title><meta charset=utf-8><style>p{}</style>"
+    pages = [f"{head}<body>{text}", f"{head}{text}", f"{head}</head><body><form action=x>{text}{side}</form>"]
+    for name in ("content no-sidebar", "has-sidebar", "layout sidebar-right", "post comments-open", "header-fixed"):
+        pages += [f"<body><div class='{name}'>{part}{side}</div>{talk}"
+                  for part in (text, f"<article>{text}</article>", f"<main>{text}</main>")]
+    for page in pages:
+        assert html_text.main_text(page).split("\n") == expected, page
+    assert html_text.main_text(f"{head}loose words").split("\n") == ["loose words"]
+    aside = "<div id=sidebar>" + "<p>About this site at length</p>" * 40 + "</div>"
+    assert html_text.main_text(f"<body><article>{text}</article>{aside}").split("\n") == expected
+    teasers = "<div class=related>" + "<article><a href=/x>Another story</a> soon</article>" * 3 + "</div>"
+    assert html_text.main_text(f"<body><div>{text}</div>{teasers}{talk}").split("\n") == expected
+
+
 def test_pages_without_text(spark):
     pages = [None, "", "<", "<p", "</p>", "<nav>menu</nav>", "plain words", "<div>" * 3000 + "deep", "<p>a&am"]
     rows = spark.createDataFrame([(i, None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")

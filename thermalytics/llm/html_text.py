@@ -21,13 +21,19 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
-OUTSIDE = frozenset("head title script style noscript template iframe object svg nav header footer aside form "
+OUTSIDE = frozenset("head title script style noscript template iframe object svg nav header footer aside "
                     "button select option textarea menu dialog".split())
-#: Words in a class, id or role that mark a part as something other than the article.
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
+#: Words in a class, id or role that mark a part as something other than the article, unless they say what a page has.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|respond|cookies?|consent|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|respond|cookies?|consent|"
     r"notices?|alert|nav\w*|menu|breadcrumbs?|header|footer|share|sharing|social|related|newsletter|subscribe|"
     r"popup|modal|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Marked parts that can be longer than the article.
+LONG = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|cookies?|consent|notices?|"
+    r"alert|newsletter|popup|modal)(?:$|[\s_-])", re.I)
 WHOLE = frozenset(("html", "body", "main", "article"))
 #: An opening tag closes an open element of these kinds, unless one of the limits lies between.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -43,11 +49,15 @@ FIELDS = "page_id long, url string, text string, n_chars long"
 class Node:
     """An element: its text pieces and children in order, and the counts below it."""
 
-    __slots__ = ("tag", "parent", "parts", "drop", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "drop", "marked", "long", "plain", "article", "heads", "chars", "tags",
+                 "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, drop: bool = False):
         self.tag, self.parent, self.drop = tag, parent, drop
         self.parts: list[str | Node] = []
+        self.marked = self.long = False
+        self.plain = self.article = 0
+        self.heads: frozenset[str] = frozenset()
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -61,15 +71,20 @@ class Tree(HTMLParser):
         self.nodes = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close(("head",), ())
         if tag in ("html", "body"):
             return
+        if self.at.tag == "head" and tag not in IN_HEAD:
+            self.at = self.at.parent
         if tag in CLOSES:
             self._close(CLOSES[tag], LIMITS)
         elif tag not in INLINE:
             self._close(("p",), LIMITS)
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        drop = self.at.drop or tag in OUTSIDE or bool(marks and tag not in WHOLE and MARKED.search(marks))
-        node = Node(tag, self.at, drop)
+        node = Node(tag, self.at, self.at.drop or tag in OUTSIDE)
+        node.marked = tag == "form" or bool(marks and tag not in WHOLE and MARKED.search(marks))
+        node.long = node.marked and bool(LONG.search(marks))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -84,6 +99,8 @@ class Tree(HTMLParser):
         self._close((tag,), () if tag not in INLINE else LIMITS)
 
     def handle_data(self, data):
+        if self.at.tag == "head" and not data.isspace():
+            self.at = self.at.parent
         self.at.parts.append(data)
 
     def _close(self, tags, limits):
@@ -97,6 +114,47 @@ class Tree(HTMLParser):
             node = node.parent
 
 
+def _above(node: Node) -> Iterator[Node]:
+    while node.parent is not None:
+        node = node.parent
+        yield node
+
+
+def _drop_marked(nodes: list[Node]) -> None:
+    """Drop forms and marked parts, but not those that are wrapped around the page's own text.
+
+    Such a wrapper holds the main element, the longest article or, if no article
+    stands elsewhere, most of the text outside links.  Comments, adverts and notices
+    can be long themselves, so they need a first-level headline too.
+    """
+    for node in reversed(nodes):
+        if node.drop:
+            continue
+        for part in node.parts:
+            if isinstance(part, str):
+                node.plain += len(part) - part.count(" ")
+            elif not part.drop:
+                node.heads |= part.heads
+                if not part.long or part.heads:
+                    node.plain += part.plain
+                    node.article = max(node.article, part.article)
+        if node.tag == "a":
+            node.plain = 0
+        elif node.tag == "article":
+            node.article = node.plain
+        elif node.tag in ("main", "h1"):
+            node.heads |= {node.tag}
+    page = nodes[0]
+    articles = [n for n in nodes if n.tag == "article" and n.plain and not any(a.marked for a in _above(n))]
+    for node in nodes[1:]:
+        if node.parent.drop:
+            node.drop = True
+        elif node.marked and not node.drop and "main" not in node.heads:
+            holds = (node.article == page.article and 4 * node.article > page.plain
+                     or 2 * node.plain > page.plain and set(articles) <= set(_above(node)))
+            node.drop = not holds or node.long and not node.heads
+
+
 def _measure(nodes: list[Node]) -> None:
     """Counts, densities and density sums, children before parents."""
     for node in reversed(nodes):
@@ -182,6 +240,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    _drop_marked(tree.nodes)
     _measure(tree.nodes)
     _drop_menus(tree.nodes)
     return "\n".join(_blocks(tree.root))
