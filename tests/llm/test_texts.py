@@ -108,6 +108,13 @@ def test_language_of_odd_texts(spark):
     assert {r.doc_id for r in language.keep_identified(docs, profiles).collect()} == {0, 5}
 
 
+def test_only_texts_in_known_languages_are_kept(spark):
+    docs = frame(spark, ["the cat sat on the mat", "日本語のテキスト", "123 ... !", None, "the"])
+    profiles = language.language_profiles(docs.where("doc_id = 0"))
+    assert {r.doc_id for r in language.keep_identified(docs, profiles).collect()} == {0, 4}
+    assert {r.doc_id for r in language.keep_identified(docs, {}).collect()} == {0, 1, 4}
+
+
 def luhn(digits):
     back = [int(d) for d in reversed(digits)]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(back)) % 10 == 0

@@ -136,12 +136,20 @@ def held_out(key: Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], *, text: str = "text") -> DataFrame:
-    """``docs`` without those in no known language; every column stays, and there is no shuffle."""
+    """``docs`` without those in no known language; every column stays, and there is no shuffle.
+
+    A text that has nothing in common with any profile is in no known language.
+    Without profiles every text with a letter stays.
+    """
     judge = judge_of(profiles)
+
+    def known(body: str | None) -> bool:
+        return judge(body)[1] > 0 if profiles else any(map(str.isalpha, body or ""))
+
     place = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([judge(body)[0] != UNKNOWN for body in batch.column(place).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([known(body) for body in batch.column(place).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
