@@ -52,6 +52,19 @@ def test_copies_in_the_stored_documents(spark, sf0001):
     assert exact_copies.drop_copies(docs).count() == len(keep)
 
 
+def test_rows_that_repeat_a_key_or_have_none(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "b"), (None, "d"), (None, "d"), (None, "a"), (None, "e"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.text or "") for r in exact_copies.drop_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, "a"), (2, "c"), (3, "b"), (None, "d"), (None, "e"), (4, "")], key=str)
+
+
+def test_documents_without_a_key_are_no_near_copies(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "One two"), (None, "three"), (None, "four")], "doc_id long, text string")
+    found = {(r.doc_id, r.text) for r in ngram_join.drop_near_copies(docs).collect()}
+    assert found == {(1, "one two"), (None, "three"), (None, "four")}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ["a"]).where("false")
     assert exact_copies.copy_groups(empty).count() == 0

@@ -100,6 +100,19 @@ def copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", blo
 
 
 def drop_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger key repeats."""
-    kept = copy_groups(docs, key=key, text=text).where("kept").select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """``docs`` without the rows whose text another row with a larger key repeats.
+
+    Of rows that repeat both key and text one stays.  A null key is smaller than any other.
+    """
+    own = F.col(key).eqNullSafe(F.col("keep_id"))
+    kept = stage(copy_groups(docs, key=key, text=text).where(own)
+                 .groupBy(F.col(key).alias("_key"), F.unhex("text_sha256").alias("_text"))
+                 .agg(F.count(F.lit(1)).alias("_rows")), "kept-texts")
+    digest = F.unhex(F.sha2(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8"), 256))
+    rows = docs.withColumn("_digest", digest)
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_text"))
+    found = rows.join(kept.where("_rows = 1"), same, "left_semi")
+    repeated = kept.where("_rows > 1")
+    if not repeated.isEmpty():
+        found = found.union(rows.join(repeated, same, "left_semi").dropDuplicates([key, "_digest"]))
+    return found.drop("_digest")

@@ -312,6 +312,10 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
 
 
 def drop_near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest key."""
-    kept = near_copies(docs, key=key, text=text).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """``docs`` with one document of each component: the one with the smallest key.
+
+    Documents without a key can't be told apart, so all of them stay.
+    """
+    kept = near_copies(docs, key=key, text=text).where(F.col(key).isNull() | (F.col(key) == F.col("component_id")))
+    kept = kept.select(F.col(key).alias("_kept")).distinct()
+    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
