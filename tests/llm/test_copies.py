@@ -121,6 +121,22 @@ def test_near_copies_of_made_up_texts(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(dict(enumerate(texts)))
 
 
+def test_a_longer_copy_of_a_frequent_passage_is_linked(spark):
+    """Most of the n-grams that stand for the longer text are its own, the others are common."""
+    draw = random.Random(11)
+    while True:
+        passage = [f"w{draw.random()}" for _ in range(150)]
+        known = set(ngram_join.ngrams(" ".join(passage)).tolist())
+        longer = " ".join([*passage, *(f"x{draw.random()}" for _ in range(48))])
+        listed = ngram_join.ngrams(longer)[:ngram_join.LISTED].tolist()
+        if len(known.intersection(listed)) <= 22:
+            break
+    texts = [" ".join(passage), *(" ".join([*passage[:-1], f"y{i}"]) for i in range(130)), longer]
+    found = ngram_join.near_copies(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(dict(enumerate(texts)))
+    assert {r.component_id for r in found} == {0}
+
+
 def test_near_copies_in_the_stored_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}

@@ -6,17 +6,19 @@ at most the sum of the smaller coordinates of their points, which an R-tree boun
 for whole boxes of points at once.  Pairs that this bound can't rule out are
 verified on the texts.
 
-Only documents that share three of their first n-grams, in an order common to all
-documents, are compared.  The order is random but for very common n-grams, which
-come last.  Two documents at or above the threshold share each of the first 20
-n-grams of their union with a probability of at least 0.75, so they share fewer
-than three of them with a probability below 2e-9.  Smaller sets are listed whole,
-and different sets of that similarity have three n-grams in common at least.
+The 40 n-grams with the smallest hashes stand for a document.  Two documents at or
+above a threshold of 75 percent share each of the first 40 n-grams of their union with
+a probability of at least 0.75, so they share fewer than 12 of them with a probability
+below 2e-9.  Smaller sets are listed whole.  To find all pairs that share 12, it is
+enough to look at 29 of each 40, chosen in an order common to all documents: the
+smallest n-gram that two of them share is among these.  Very common n-grams come last
+in that order, so they are looked at only where a document has many of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,10 @@ from thermalytics.llm.staging import stage
 WORDS = 5
 PERCENT = 75
 FIRST, LISTED = 20, 40
-#: First n-grams that similar documents share at least, and that likely ones share.
-SHARED, LIKELY = 3, 8
+#: How many of their first n-grams likely documents share.
+LIKELY = 8
+#: The greatest probability with which the search may miss a pair.
+MISSED = 2e-9
 GROUPS = 256
 #: An n-gram is very common when more than one document in this many lists it.
 COMMON = 1000
@@ -68,6 +72,16 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def least_shared(percent: int = PERCENT, listed: int = LISTED) -> int:
+    """How many of ``listed`` n-grams similar documents share at least, but for a probability of MISSED."""
+    share, below = percent / 100, 0.0
+    for n in range(listed):
+        below += comb(listed, n) * share**n * (1 - share)**(listed - n)
+        if below > MISSED:
+            return max(n, 1)
+    return listed
+
+
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Per document (id, text): id, n_shingles, set_id, listed (its smallest hashes), counts (its point)."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,28 +98,24 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def first_ngrams(sets: DataFrame) -> DataFrame:
-    """The first n-grams of each document, smallest hash first: id, first.
+    """The listed n-grams of each document in the common order: id, first.
 
-    The common n-grams number at most LISTED * COMMON, whatever the corpus.
+    They are numbers that sort in this order.  The common n-grams number at most
+    LISTED * COMMON, whatever the corpus.
     """
     listed = sets.select("id", F.explode("listed").alias("gram"))
     limit = max(100, sets.count() // COMMON)
     common = np.array([r.gram for r in listed.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
                        .where(F.col("n") > limit).select("gram").collect()], np.int64)
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["listed"].map(len).to_numpy()
+            ends = np.cumsum(batch["listed"].map(len).to_numpy(np.int64))
             grams = np.concatenate([*batch["listed"], np.empty(0, np.int64)]).astype(np.int64)
-            rows = np.repeat(np.arange(len(batch)), sizes)
-            order = np.lexsort((np.arange(len(grams)), np.isin(grams, common), rows))
-            place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            chosen = order[place < FIRST]
-            ends = np.cumsum(np.minimum(sizes, FIRST))
-            yield pd.DataFrame({"id": batch["id"], "first": [
-                np.sort(grams[chosen[end - min(size, FIRST):end]]) for end, size in zip(ends, sizes, strict=True)]})
+            places = (grams.view(np.uint64) >> np.uint64(2)).astype(np.int64) + (np.isin(grams, common).astype(np.int64) << 62)
+            yield pd.DataFrame({"id": batch["id"], "first": [np.sort(x) for x in np.split(places, ends)[:-1]]})
 
-    return sets.select("id", "listed").mapInPandas(choose, "id long, first array<long>")
+    return sets.select("id", "listed").mapInPandas(order, "id long, first array<long>")
 
 
 def shared_ngrams(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,13 +235,15 @@ class CountTree:
 
 
 def candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs (a, b) that share first n-grams, have different labels and pass the bound of the count vectors.
+    """Pairs (a, b) that share enough n-grams, have different labels and pass the bound of the count vectors.
 
     ``sets`` has id, label, first and counts.  An n-gram with more than TOGETHER
     documents is dealt into parts, and each pair of parts is a group of its own.
     A pair meets once for every n-gram it shares; the smallest one reports it.
     """
-    labelled = sets.select("id", "label", F.explode("first").alias("gram"))
+    least = least_shared(percent)
+    needed = F.least(F.lit(least), F.expr(f"cast((size(first) * {percent} + 99) div 100 as int)"))
+    labelled = sets.select("id", "label", F.explode(F.slice("first", 1, F.size("first") - needed + 1)).alias("gram"))
     mixed = labelled.groupBy("gram").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
     parts = (F.col("n") / TOGETHER).cast("int") + 1
@@ -246,14 +258,16 @@ def candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             points = np.frombuffer(b"".join(group["counts"]), "<u4").reshape(-1, GROUPS)
             found = CountTree(points, percent).pairs(group["label"].to_numpy())
             ids, own, gram = group["id"].to_numpy(), group["own"].to_numpy(), group["gram"].iloc[0]
-            first = np.full((len(group), FIRST), np.iinfo(np.int64).max)
+            sizes = group["first"].map(len).to_numpy()
+            first = np.full((len(group), LISTED), np.iinfo(np.int64).max)
             for row, grams in zip(first, group["first"], strict=True):
                 row[:len(grams)] = grams
             within = group["x"].iloc[0] == group["y"].iloc[0]
             for start in range(0, len(found[0]), 65536):
                 a, b = (side[start:start + 65536] for side in found)
-                shared, least = shared_ngrams(first[a], first[b])
-                here = (shared >= SHARED) & (least == gram) & (within | (own[a] != own[b]))
+                shared, smallest = shared_ngrams(first[a], first[b])
+                enough = shared >= np.minimum(least, (np.maximum(sizes[a], sizes[b]) * percent + 99) // 100)
+                here = enough & (smallest == gram) & (within | (own[a] != own[b]))
                 a, b = ids[a[here]], ids[b[here]]
                 yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
@@ -297,7 +311,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
     first = stage(first_ngrams(sets), "first-ngrams")
 
     # First each document is compared with the most typical one around it, which joins large groups at small cost.
-    near = linked(typical_pairs(first.select("id", F.explode("first").alias("gram"))), docs, words, percent)
+    likely = first.select("id", F.explode(F.slice("first", 1, FIRST)).alias("gram"))
+    near = linked(typical_pairs(likely), docs, words, percent)
     joined = stage(components(near), "near-components")
 
     # Then whatever is not yet in one component is searched for further links.
