@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -153,11 +154,22 @@ def test_the_tree_finds_what_the_bound_allows():
     sizes = points.sum(axis=1)
     overlap = np.minimum(points[:, None], points[None]).sum(axis=2)
     allowed = (175 * overlap >= 75 * (sizes[:, None] + sizes)) & (labels[:, None] != labels)
-    a, b = ngram_join.CountTree(points.astype(np.uint32), 75).pairs(labels)
-    assert {frozenset(p) for p in zip(a.tolist(), b.tolist(), strict=True)} == {
+    blocks = ngram_join.CountTree(points.astype(np.uint32), 75).pairs(labels)
+    assert {frozenset(p) for a, b in blocks for p in zip(a.tolist(), b.tolist(), strict=True)} == {
         frozenset(p) for p in np.argwhere(allowed).tolist()}
 
 
+def test_the_largest_group_is_searched_in_little_memory():
+    points = np.random.default_rng(4).poisson(3, (ngram_join.TOGETHER, ngram_join.GROUPS)).astype(np.uint32)
+    labels = np.arange(len(points))
+    tracemalloc.start()
+    pairs = sum(len(a) for a, _ in ngram_join.CountTree(points // 3, 40).pairs(labels))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs > 10 * len(points)
+    assert peak < 50e6
+
+
 def test_each_candidate_pair_is_found_once_however_ngrams_are_dealt(spark, monkeypatch):
     draw = random.Random(5)
     base = [f"w{i}" for i in range(80)]

@@ -42,6 +42,8 @@ COMMON = 1000
 #: Documents compared in one place at most, apart from chance.
 TOGETHER = 4096
 FANOUT = 16
+#: Count vectors compared at once.
+COMPARED = 4096
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -165,11 +167,14 @@ def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int =
     texts = (docs.withColumn("word", word).join(F.broadcast(bitmap), "word")
              .where(F.col("bits").bitwiseAND(bit) != 0).select("id", "text"))
 
-    sizes = pairs.groupBy("b").agg((F.count(F.lit(1)) / 500).cast("int").alias("parts"))
-    split = pairs.join(sizes, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts") + 1))
-    members = split.select(F.col("a").alias("id"), "b", "part", F.lit(1).alias("role"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long")))
-    heads = sizes.select(F.col("b").alias("id"), "b", every_part.alias("part"), F.lit(0).alias("role"))
+    # Only documents with many partners are listed, so the list is small enough to send along in most corpora.
+    large = stage(pairs.groupBy("b").agg((F.count(F.lit(1)) / 500).cast("int").alias("parts")).where("parts > 0"), "parts")
+    parts = F.coalesce("parts", F.lit(0))
+    members = pairs.join(large, "b", "left").select(
+        F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), parts + 1).alias("part"), F.lit(1).alias("role"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long")))
+    heads = pairs.select("b").distinct().join(large, "b", "left").select(
+        F.col("b").alias("id"), "b", every_part.alias("part"), F.lit(0).alias("role"))
     rows = members.unionByName(heads).join(texts, "id")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,10 +198,10 @@ class CountTree:
     """An R-tree over count vectors: boxes know the largest count of each group and the range of set sizes."""
 
     def __init__(self, counts: np.ndarray, percent: int):
-        sizes = counts.sum(axis=1)
+        sizes = counts.sum(axis=1, dtype=np.int64)
         order = np.lexsort((counts.argmax(axis=1), sizes))
         self.order, self.percent = order, percent
-        self.levels = [(counts[order].astype(np.int64), sizes[order], sizes[order])]
+        self.levels = [(counts[order].astype(np.min_scalar_type(counts.max(initial=0))), sizes[order], sizes[order])]
         while len(self.levels[-1][1]) > FANOUT:
             high, least, most = self.levels[-1]
             starts = np.arange(0, len(least), FANOUT)
@@ -207,31 +212,33 @@ class CountTree:
         """Which pairs of boxes may hold linked documents: overlap o links only if 100 o >= percent (|a| + |b| - o)."""
         high, least, most = self.levels[level]
         close = (100 * most[a] >= self.percent * least[b]) & (100 * most[b] >= self.percent * least[a])
-        a, at = a[close], np.flatnonzero(close)
-        b = b[at]
-        for start in range(0, len(a), 65536):
-            x, y = a[start:start + 65536], b[start:start + 65536]
-            overlap = np.minimum(high[x], high[y]).sum(axis=1)
-            close[at[start:start + 65536]] = (100 + self.percent) * overlap >= self.percent * (least[x] + least[y])
+        at = np.flatnonzero(close)
+        for start in range(0, len(at), COMPARED):
+            part = at[start:start + COMPARED]
+            x, y = a[part], b[part]
+            overlap = np.minimum(high[x], high[y]).sum(axis=1, dtype=np.int64)
+            close[part] = (100 + self.percent) * overlap >= self.percent * (least[x] + least[y])
         return close
 
-    def pairs(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of points, by their row, that may link and have different labels."""
-        a, b = np.triu_indices(len(self.levels[-1][1]))
-        for level in range(len(self.levels) - 1, -1, -1):
-            if level == 0:
-                differ = (a != b) & (labels[self.order[a]] != labels[self.order[b]])
-                a, b = a[differ], b[differ]
-            near = self._may_link(level, a, b)
-            a, b = a[near], b[near]
-            if level:
-                below = len(self.levels[level - 1][1])
-                steps = np.arange(FANOUT)
-                a, b = (x.reshape(-1) for x in np.broadcast_arrays(
-                    (a[:, None] * FANOUT + steps)[:, :, None], (b[:, None] * FANOUT + steps)[:, None, :]))
-                inside = (a < below) & (b < below) & (a <= b)
-                a, b = a[inside], b[inside]
-        return self.order[a], self.order[b]
+    def pairs(self, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of points, by their row, that may link and have different labels, in blocks of bounded size."""
+        yield from self._below(len(self.levels) - 1, *np.triu_indices(len(self.levels[-1][1])), labels[self.order])
+
+    def _below(self, level: int, a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if level == 0:
+            differ = (a != b) & (labels[a] != labels[b])
+            a, b = a[differ], b[differ]
+        near = self._may_link(level, a, b)
+        a, b = a[near], b[near]
+        if level == 0:
+            yield self.order[a], self.order[b]
+            return
+        below, steps = len(self.levels[level - 1][1]), np.arange(FANOUT)
+        for start in range(0, len(a), FANOUT**2):
+            x, y = (side[start:start + FANOUT**2, None] * FANOUT + steps for side in (a, b))
+            x, y = (side.reshape(-1) for side in np.broadcast_arrays(x[:, :, None], y[:, None, :]))
+            inside = (x < below) & (y < below) & (x <= y)
+            yield from self._below(level - 1, x[inside], y[inside], labels)
 
 
 def candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -256,15 +263,13 @@ def candidates(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _runs(batches, ["gram", "x", "y"]):
             points = np.frombuffer(b"".join(group["counts"]), "<u4").reshape(-1, GROUPS)
-            found = CountTree(points, percent).pairs(group["label"].to_numpy())
             ids, own, gram = group["id"].to_numpy(), group["own"].to_numpy(), group["gram"].iloc[0]
             sizes = group["first"].map(len).to_numpy()
             first = np.full((len(group), LISTED), np.iinfo(np.int64).max)
             for row, grams in zip(first, group["first"], strict=True):
                 row[:len(grams)] = grams
             within = group["x"].iloc[0] == group["y"].iloc[0]
-            for start in range(0, len(found[0]), 65536):
-                a, b = (side[start:start + 65536] for side in found)
+            for a, b in CountTree(points, percent).pairs(group["label"].to_numpy()):
                 shared, smallest = shared_ngrams(first[a], first[b])
                 enough = shared >= np.minimum(least, (np.maximum(sizes[a], sizes[b]) * percent + 99) // 100)
                 here = enough & (smallest == gram) & (within | (own[a] != own[b]))
