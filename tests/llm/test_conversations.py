@@ -76,16 +76,14 @@ def brute_trie(conversations):
     return rows
 
 
-def test_trie_over_many_shards(spark, monkeypatch):
-    monkeypatch.setattr(prefix_trie, "TOGETHER", 7)
-    monkeypatch.setattr(prefix_trie, "TURNS", 30)
+def test_trie_over_many_shards(spark):
     draw = random.Random(5)
     conversations = {i: [(draw.choice("ua"), draw.choice(["", "é", "three"])) for _ in range(draw.randrange(5))] for i in range(120)}
     conversations[200] = conversations[3] + [("u", "x")] * 60
     rows = [(i, d, r, t, 0) for i, turns in conversations.items() for d, (r, t) in enumerate(turns)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, node int").repartition(5)
     ids = spark.createDataFrame([(i,) for i in conversations], "conv_id long")
-    found = prefix_trie.conversation_trie(table, ids.union(ids)).collect()
+    found = prefix_trie.conversation_trie(table, ids.union(ids), together=7, most=30).collect()
     assert len(found) == len({tuple(r) for r in found})
     assert {tuple(r) for r in found} == brute_trie(conversations)
 

@@ -19,6 +19,7 @@ from thermalytics.llm import (
     ngram_join,
     packing,
     personal_data,
+    repeated_passages,
     site_lines,
     url_rules,
 )
@@ -88,3 +89,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with identical texts, and which one stays."""
     return exact_copies.copy_groups(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stood somewhere before, and a digest of the rest."""
+    found = repeated_passages.cut_repeats(read_table(spark, root, "documents"))
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

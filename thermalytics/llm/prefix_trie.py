@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -67,12 +68,12 @@ def shard_nodes(ids: list[int], turns: list[list[bytes]], sizes: list[list[int]]
             rest ^= child
 
 
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shards(batches: Iterator[pd.DataFrame], together: int, most: int) -> Iterator[pd.DataFrame]:
     """Neighbouring conversations in groups of bounded size."""
     held, n_turns = [], 0
     for batch in batches:
         for row in zip(batch["id"].tolist(), batch["turns"], batch["sizes"], strict=True):
-            if held and (len(held) == TOGETHER or n_turns + len(row[1]) > TURNS):
+            if held and (len(held) == together or n_turns + len(row[1]) > most):
                 yield held
                 held, n_turns = [], 0
             held.append(row)
@@ -81,8 +82,8 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for held in _shards(batches):
+def _nodes(batches: Iterator[pd.DataFrame], together: int, most: int) -> Iterator[pd.DataFrame]:
+    for held in _shards(batches, together, most):
         ids, turns, sizes = map(list, zip(*held, strict=True))
         rows = [(ids[0], *node) for node in shard_nodes(ids, turns, sizes)]
         yield pd.DataFrame(rows, columns=[f.split()[0] for f in NODES.split(", ")])
@@ -143,7 +144,8 @@ def _result(rows: list[tuple]) -> pd.DataFrame:
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None, *, key: str = "conv_id",
-                      turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+                      turn: str = "turn", role: str = "role", text: str = "text", together: int = TOGETHER,
+                      most: int = TURNS) -> DataFrame:
     """One row per distinct beginning of conversations, the empty one included.
 
     conv_id: its smallest conversation, which together with the depth names the node.
@@ -156,7 +158,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     Turns go by their number, null first, and equal numbers in a fixed order.  A null
     role or text counts as empty.  ``conversations`` may name further ids that have no
     turns.  Rows with a null key, other columns and repeated ids of ``conversations``
-    are ignored; without any conversation the result is empty.
+    are ignored; without any conversation the result is empty.  ``together`` and ``most``
+    bound the conversations and turns of a shard.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in (role, text))
     fingerprint = F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text)))
@@ -167,7 +170,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     # Nulls are not collected, so a conversation without turns has an empty list.
     whole = (rows.where("id is not null").repartitionByRange("id").groupBy("id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
              .select("id", F.col("turns.digest").alias("turns"), F.col("turns.size").alias("sizes")).sortWithinPartitions("id"))
-    nodes = stage(whole.mapInPandas(_nodes, NODES), "trie-nodes")
+    nodes = stage(whole.mapInPandas(partial(_nodes, together=together, most=most), NODES), "trie-nodes")
 
     # A node has one row in a shard at most, so even the root's rows are few.
     same = Window.partitionBy("node")
