@@ -208,12 +208,16 @@ def crowded_marks(docs: DataFrame, held: int = HELD, sampled: int = SAMPLED) ->
 def _strings_of(batches: Iterator[pd.DataFrame], together: int) -> Iterator[pd.DataFrame]:
     """The bytes of every suffix that is to be compared."""
     for batch in batches:
-        for name, version, text, asked in zip(batch["id"], batch["version"], batch["bytes"], batch["asked"], strict=True):
-            rows = pd.DataFrame([tuple(a.values()) for a in asked], columns=["start", "n", "mark", "part", "alike"])
-            yield pd.DataFrame({
-                "id": name, "version": version, "start": rows["start"], "mark": rows["mark"], "part": rows["part"],
-                "share": name % (rows["alike"] // together + 1), "open": (rows["part"] > 0) | (rows["alike"] >= together),
-                "bytes": [text[a:a + n + WINDOW - 1] for a, n in zip(rows["start"].tolist(), rows["n"].tolist(), strict=True)]})
+        counts = batch["start"].map(len).to_numpy()
+        rows = pd.DataFrame({c: np.concatenate(batch[c].to_numpy()) for c in ("start", "n", "mark", "part", "alike")})
+        ends = (rows["start"] + rows["n"] + WINDOW - 1).tolist()
+        texts = np.repeat(batch["bytes"].to_numpy(object), counts)
+        names = np.repeat(batch["id"].to_numpy(), counts)
+        yield pd.DataFrame({
+            "id": names, "version": np.repeat(batch["version"].to_numpy(), counts), "start": rows["start"], "mark": rows["mark"],
+            "part": rows["part"], "share": names % (rows["alike"] // together + 1),
+            "open": (rows["part"] > 0) | (rows["alike"] >= together),
+            "bytes": [text[a:b] for text, a, b in zip(texts, rows["start"].tolist(), ends, strict=True)]})
 
 
 def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -248,12 +252,11 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The spans that repeated strings cover, and the bytes outside them."""
     for batch in batches:
         spans, kept = [], []
-        for text, found in zip(batch["bytes"], batch["found"], strict=True):
-            if found is None or not len(found):
+        for text, start, n in zip(batch["bytes"], batch["start"], batch["n"], strict=True):
+            if start is None:
                 spans.append([])
                 kept.append(text)
                 continue
-            start, n = np.array([tuple(f.values()) for f in found], np.int64).T
             order = np.argsort(start)
             start, end = start[order], np.maximum.accumulate((start + n + WINDOW - 1)[order])
             first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
@@ -284,9 +287,11 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", blo
     found = stage(ordered.mapInPandas(_indexed, FOUND), "repeated-suffixes")
 
     document = ["id", "version"]
-    asked = found.where("alike > 0").groupBy(*document).agg(F.collect_list(F.struct("start", "n", "mark", "part", "alike")).alias("asked"))
+    columns = ("start", "n", "mark", "part", "alike")
+    asked = found.where("alike > 0").groupBy(*document).agg(F.collect_list(F.struct(*columns)).alias("asked"))
     group = ["mark", "part", "share"]
-    compared = stage(docs.join(asked, document).mapInPandas(partial(_strings_of, together=together), STRINGS).repartition(*group).sortWithinPartitions(*group)
+    asked = docs.join(asked, document).select(*docs.columns, *(F.col(f"asked.{c}").alias(c) for c in columns))
+    compared = stage(asked.mapInPandas(partial(_strings_of, together=together), STRINGS).repartition(*group).sortWithinPartitions(*group)
                      .mapInPandas(_compared, COMPARED), "compared-strings")
     # One string stands once in each group of its mark at most.
     before = "row_number() over (partition by mark, string order by id, version, start)"
@@ -295,6 +300,6 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", blo
     repeated = found.where("alike = 0").select(*PLACE, "n").unionByName(
         compared.where("string = 0").select(*PLACE, "n")).unionByName(elsewhere.select(*PLACE, "n"))
     repeated = repeated.groupBy(*document).agg(F.collect_list(F.struct("start", "n")).alias("found"))
-    return docs.join(repeated, document, "left").mapInPandas(
+    return docs.join(repeated, document, "left").select("id", "bytes", "found.start", "found.n").mapInPandas(
         _cut, "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").select(
         F.when(F.col("id") != NULL_KEY, F.col("id")).alias(key), "n_bytes", "spans", "kept")
