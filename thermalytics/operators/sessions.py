@@ -159,3 +159,28 @@ def scenario_stats(session_points: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
         F.percentile("value", 0.5).alias("median"),
     )
+
+
+def session_spans(samples: DataFrame) -> DataFrame:
+    """Per session: its first and last time, started_at and ended_at, and its scenario."""
+    spans = samples.groupBy(*SESSION_KEY).agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+                                              nonzero_load_mean().alias("load"))
+    return spans.where("started_at is not null").withColumn("scenario", scenario_of(F.col("load"))).drop("load")
+
+
+def tag_by_time(samples: DataFrame, spans: DataFrame, bucket: int = 3600) -> DataFrame:
+    """Give samples without a session that of ``spans`` which holds their time: device_id, seq, ts, session_id, scenario.
+
+    Of several sessions the one that began last counts, then the greatest id; samples
+    outside every session have nulls, and rows that repeat a sample are one.  Sessions
+    are listed under each ``bucket`` of seconds that they touch, so a sample only meets
+    those around its time.
+    """
+    start, end = (F.floor(F.unix_seconds(c) / bucket) for c in ("started_at", "ended_at"))
+    listed = spans.withColumn("bucket", F.explode(F.sequence(start, end))).withColumnRenamed("device_id", "of_device")
+    timed = samples.where("ts is not null").select("device_id", "seq", "ts").distinct()
+    inside = (F.col("device_id").eqNullSafe(F.col("of_device")) & (F.floor(F.unix_seconds("ts") / bucket) == F.col("bucket"))
+              & F.col("ts").between(F.col("started_at"), F.col("ended_at")))
+    return timed.join(listed, inside, "left").groupBy("device_id", "seq", "ts").agg(
+        F.max(F.struct("started_at", "session_id", "scenario")).alias("last")).select(
+        "device_id", "seq", "ts", "last.session_id", "last.scenario")

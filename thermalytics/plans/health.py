@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermalytics.operators import health
+from thermalytics.operators import energy, health
 from thermalytics.operators.forecast import forecast_temperature, minute_features, recent_features
 from thermalytics.session import run_folder, use_utc
 from thermalytics.sources.samples import read_samples
@@ -76,3 +76,8 @@ def throttling_episodes(spark: SparkSession, root: str) -> DataFrame:
 def compare_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Season-over-season change of GPU temperature percentiles per device."""
     return health.compare_periods(_samples(spark, root), "season")
+
+
+def energy_used(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per device and day from every power reading and the time it held."""
+    return energy.energy_used(_samples(spark, root))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from thermalytics.operators import points as P
 from thermalytics.operators import series as S
+from thermalytics.operators.summaries import summarised
 from thermalytics.operators.wear import hardware_wear as wear
 from thermalytics.session import run_folder, table_path, use_utc
 from thermalytics.sinks.compaction import compact_points
 from thermalytics.sinks.exports import read_csv_table, write_csv_table
 from thermalytics.sinks.point_store import read_store, upsert_points
+from thermalytics.sinks.summaries import read_summaries, renew_summaries
 from thermalytics.sources.points import current_points, read_point_writes, select_series
 
 PANEL_SENSORS = {"gpu_temperature": ["gpu_temperature"], "hot_spot": ["hot_spot", "hot_spot_temperature"]}
@@ -182,3 +184,14 @@ def hardware_wear(spark: SparkSession, root: str) -> DataFrame:
 def compact_points_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the points without the replaced writes of closed days; per day how far it shrank."""
     return compact_points(_writes(spark, root), run_folder(spark, "compacted-points"))
+
+
+LONG_RANGES = (7, 30, 90)
+QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def percentile_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Percentiles of every series over a week, a month and a quarter, from stored daily summaries."""
+    path = run_folder(spark, "daily-summaries")
+    renew_summaries(spark, select_series(_writes(spark, root), measurement="gpu_metrics"), path)
+    return summarised(read_summaries(spark, path), LONG_RANGES, "2024-04-01 00:00:00", QUANTILES)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalytics.operators import sessions
+from thermalytics.operators.shaping import filter_values, shape_result
 from thermalytics.session import run_folder, use_utc
-from thermalytics.sinks.point_store import read_store, upsert_points
+from thermalytics.sinks.point_store import read_store, upsert_points, upsert_table
+from thermalytics.sources.points import select_series, time_range
 from thermalytics.sources.samples import read_samples
 
 
@@ -62,3 +64,40 @@ def scenario_distribution(spark: SparkSession, root: str) -> DataFrame:
 def scenario_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, min, max and median of session points per scenario."""
     return sessions.scenario_stats(session_points(spark, root))
+
+
+def tag_samples_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """The session and scenario that every sample falls into by device and time alone."""
+    samples = _samples(spark, root)
+    return sessions.tag_by_time(samples.drop("session_id"), sessions.session_spans(samples))
+
+
+TAGGED_KEY = ("measurement", "device_id", "scenario", "field", "ts")
+
+
+def store_tagged_points(spark: SparkSession, points: DataFrame, store: str) -> None:
+    """Store session points in one folder for each scenario and day, so that selections read only theirs."""
+    upsert_table(spark, points.withColumn("written_at", F.current_timestamp()), store, TAGGED_KEY, "written_at",
+                 partitions=["scenario", "date"])
+
+
+def hot_days(points: DataFrame, scenario: str, field: str, limit: float, now: str, days: int,
+             names: dict[str, str] | None = None) -> DataFrame:
+    """Days on which readings of one scenario and field were above ``limit``, in the ``days`` before ``now``.
+
+    Per device and UTC date: hot_points, max_value, first_ts and last_ts, or what ``names`` calls them.
+    """
+    end = F.lit(now).cast("timestamp")
+    chosen = time_range(select_series(points, fields=[field], tags={"scenario": scenario}), end - F.make_dt_interval(F.lit(days)), end)
+    found = filter_values(chosen, ">", limit).groupBy("device_id", F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("hot_points"), F.max("value").alias("max_value"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"))
+    return shape_result(found, rename=names)
+
+
+def hot_gaming_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days of the last month on which gaming sessions ran above 85 degrees."""
+    store = run_folder(spark, "tagged-points")
+    store_tagged_points(spark, session_points(spark, root), store)
+    points = read_store(spark, store, TAGGED_KEY, "written_at")
+    return hot_days(points, "gaming", "gpu_temperature", 85, "2024-04-01 00:00:00", 30, {"max_value": "max_temperature"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermalytics.catalog import READING_COLUMNS
+from thermalytics.catalog import READING_COLUMNS, generic_name
 from thermalytics.operators import logparse as L
 from thermalytics.operators import messages as M
 from thermalytics.operators.shaping import merge_sources as merge
@@ -130,17 +130,43 @@ def stream_sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alerts").select("device_id", "run_start", "fired_at")
 
 
+def _curated_names(spark: SparkSession, root: str) -> dict[str, str]:
+    """The live loader's field name of each reading that it stores."""
+    catalog = spark.read.parquet(table_path(root, "sensor_catalog")).filter(
+        F.col("curated_name").isNotNull()).select("header_name", "curated_name")
+    # The catalog has one row per sensor (32), so it is read on the driver.
+    return {generic_name(r["header_name"]): r["curated_name"] for r in catalog.collect()}
+
+
 def stream_points_loader(spark: SparkSession, root: str) -> DataFrame:
     """Curated points loaded continuously from the topic into a point store."""
-    from thermalytics.catalog import generic_name
     from thermalytics.sinks.point_store import read_store
     from thermalytics.streaming.live import points_stream
 
-    catalog = spark.read.parquet(table_path(root, "sensor_catalog")).filter(
-        F.col("curated_name").isNotNull()).select("header_name", "curated_name")
-    # The catalog has one row per sensor (32), so it is read on the driver.
-    curated = {generic_name(r["header_name"]): r["curated_name"] for r in catalog.collect()}
     out = run_folder(spark, "topic-points")
-    points_stream(spark, _stream(spark, root), f"{out}/store", f"{out}/_checkpoint", curated)
+    points_stream(spark, _stream(spark, root), f"{out}/store", f"{out}/_checkpoint", _curated_names(spark, root))
     return read_store(spark, f"{out}/store", order="arrival").select(
         "measurement", "device_id", "field", "ts", "value")
+
+
+def live_store_upkeep_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the topic's points into a store that drops replaced writes meanwhile; one row per stored series."""
+    from thermalytics.sinks.live_store import LiveStore
+    from thermalytics.streaming.live import kept_points_stream
+
+    out = run_folder(spark, "kept-points")
+    store = LiveStore(spark, f"{out}/store")
+    kept_points_stream(spark, _stream(spark, root), store, f"{out}/_checkpoint", _curated_names(spark, root), every=1)
+    store.upkeep()
+    return store.stored().groupBy("device_id", "field").agg(
+        F.count(F.lit(1)).alias("stored_points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max_by("value", "ts").alias("last_value"), F.avg("value").alias("mean_value"))
+
+
+def stream_temperature_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden rises of GPU and CPU temperature between a device's neighbouring messages, found live."""
+    from thermalytics.streaming.spikes import spike_stream, spikes_so_far
+
+    out = run_folder(spark, "live-spikes")
+    spike_stream(_stream(spark, root), out, f"{out}/_checkpoint")
+    return spikes_so_far(spark, out)

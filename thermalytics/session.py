@@ -9,6 +9,7 @@ test run -- is a private folder created under the system temp directory.
 
 from __future__ import annotations
 
+import fnmatch
 import os
 import tempfile
 import uuid
@@ -54,11 +55,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def _status(spark: SparkSession, path: str):
     """What the file system that holds ``path`` knows about it; None if there is nothing."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, target = _file_system(spark, path)
     return files.getFileStatus(target) if files.exists(target) else None
 
 
@@ -69,3 +73,54 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark reports the files below it."""
+    files, target = _file_system(spark, path)
+    return files.makeQualified(target).toString()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if there is no such folder."""
+    files, target = _file_system(spark, folder)
+    return [s.getPath().getName() for s in files.listStatus(target)] if files.exists(target) else []
+
+
+def empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, int]]:
+    """Path below ``folder`` and modification time, in milliseconds, of the files without content."""
+    files, target = _file_system(spark, folder)
+    found, listing, start = [], files.listFiles(target, True), len(qualified(spark, folder)) + 1
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and fnmatch.fnmatch(status.getPath().getName(), glob):
+            found.append((status.getPath().toString()[start:], status.getModificationTime()))
+    return found
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    files, target = _file_system(spark, path)
+    stream = files.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, which others see once it is whole; an error if it exists."""
+    files, target = _file_system(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if files.exists(target) or not files.rename(draft, target):
+        files.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)

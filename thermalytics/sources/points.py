@@ -7,7 +7,7 @@ measurement, device, field and second replaces the earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalytics.session import table_path
@@ -42,29 +42,30 @@ def read_points(spark: SparkSession, root: str, table: str = "metric_points") ->
 
 
 def select_series(points: DataFrame, measurement: str | None = None,
-                  fields: list[str] | None = None) -> DataFrame:
-    """Equality, or an OR of equalities, on measurement and field."""
+                  fields: list[str] | None = None, tags: dict[str, str] | None = None) -> DataFrame:
+    """Equality, or an OR of equalities, on measurement and field, and equality on tag columns such as the scenario."""
     out = points
     if measurement is not None:
         out = out.filter(F.col("measurement") == measurement)
     if fields is not None:
         out = out.filter(F.col("field").isin(list(fields)))
+    for tag, value in (tags or {}).items():
+        out = out.filter(F.col(tag) == value)
     return out
 
 
 def time_range(df: DataFrame, start=None, stop=None, col: str = "ts") -> DataFrame:
-    """Half-open range ``start <= ts < stop``; either bound may be omitted.
+    """Half-open range ``start <= ts < stop``, of columns or literals; either bound may be omitted.
 
     A store partitioned by ``date`` is read only for the days of the range.
     """
+    bounds = [None if t is None else (t if isinstance(t, Column) else F.lit(t)).cast("timestamp") for t in (start, stop)]
+    days = [col, "date"] if "date" in df.columns else [col]
     out = df
-    if "date" in df.columns:
-        if start is not None:
-            out = out.filter(F.col("date") >= F.to_date(F.lit(start).cast("timestamp")))
-        if stop is not None:
-            out = out.filter(F.col("date") <= F.to_date(F.lit(stop).cast("timestamp")))
-    if start is not None:
-        out = out.filter(F.col(col) >= F.lit(start).cast("timestamp"))
-    if stop is not None:
-        out = out.filter(F.col(col) < F.lit(stop).cast("timestamp"))
+    if bounds[0] is not None:
+        for c in days:
+            out = out.filter(F.col(c) >= (bounds[0] if c == col else F.to_date(bounds[0])))
+    if bounds[1] is not None:
+        for c in days:
+            out = out.filter(F.col(c) < bounds[1] if c == col else F.col(c) <= F.to_date(bounds[1]))
     return out

@@ -184,3 +184,16 @@ def points_stream(spark: SparkSession, messages: DataFrame, store: str, checkpoi
 
     writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _finish(writer, once)
+
+
+def kept_points_stream(spark: SparkSession, messages: DataFrame, store, checkpoint: str, curated: dict[str, str],
+                       every: int = 20, once: bool = True):
+    """Load curated points as :func:`points_stream` does, but into a :class:`thermalytics.sinks.live_store.LiveStore`
+    that gets its upkeep after ``every`` micro-batches."""
+    def load(df: DataFrame, batch_id: int) -> None:
+        store.load(curated_point_batch(df, curated), checkpoint, batch_id)
+        if (batch_id + 1) % every == 0:
+            store.upkeep()
+
+    writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return _finish(writer, once)
