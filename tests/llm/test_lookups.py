@@ -69,6 +69,13 @@ def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
     assert nearest.nearest(table.where("false"), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_nearest_with_large_components(spark):
+    rows = [(i, [1e7 if i % 3 == 0 else i / 7, -1.0, 0.5 * i]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, F.col("vec_id") % 10 == 0).collect()
+    assert {tuple(r) for r in found} == brute_nearest(rows, lambda i: i % 10 == 0)
+
+
 def test_nearest_stored_vectors(spark, sf0001):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(os.path.join(sf0001, "embeddings.parquet")).collect()]
     found = jobs.nearest_vectors(spark, sf0001).collect()

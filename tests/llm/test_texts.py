@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -231,3 +232,17 @@ def test_stored_tables_with_odd_rows(spark):
     assert personal_data.mask_personal_data(docs).count() == n
     assert chunk_bpe.encode_documents(docs, jobs.tokenizer_file("word_bpe_49k.json")).count() == n
     assert packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json")).where(F.col("piece") == 0).count() == n
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    rows = [(1, "a@b.org or c@d.org", "s", "c", None)]  # made-up addresses
+    table = spark.createDataFrame(rows, "doc_id long, text string, spans string, candidates string, row string")
+    assert [tuple(r) for r in personal_data.mask_personal_data(table).collect()] == [(1, "<EMAIL> or <EMAIL>", "s", "c", None)]
+
+
+def test_many_numbers_in_one_text_take_seconds(spark):
+    numbers = "1.2.3.4 " * 100_000  # made-up addresses
+    began = time.monotonic()
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, numbers)], "doc_id long, text string")).first()
+    assert (found.n_ip, found.spans.count(",")) == (100_000, 99_999)
+    assert time.monotonic() - began < 60

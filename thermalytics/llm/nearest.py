@@ -47,8 +47,9 @@ def _counted(k: int):
             return pd.DataFrame({"id": [], "bin": [], "n": []}).astype("int64")
         scores, part = _scores(queries, candidates)
         low, width, span = (queries[c].to_numpy()[:, None] for c in ("low", "width", "span"))
-        part &= (scores >= low) & (scores < low + span)
-        bins = (scores - low) // width
+        above = (scores - low).view(np.uint64)  # right even where the difference is too large for a signed number
+        part &= (scores >= low) & ((span == 0) | (above < span.astype(np.uint64)))
+        bins = np.minimum(above // width.astype(np.uint64), BINS - 1).astype(np.int64)
         rows = np.broadcast_to(np.arange(len(queries))[:, None], bins.shape)
         held = np.bincount((rows * BINS + bins)[part], minlength=len(queries) * BINS).reshape(-1, BINS)
         higher = np.cumsum(held[:, ::-1], axis=1)[:, ::-1] - held
@@ -87,7 +88,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, key: str = "vec
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     size = whole.agg(F.count(F.lit(1)).alias("rows"), F.count_if("asks").alias("queries"),
                      F.max(square).alias("longest")).first()
-    reach = min(math.ceil(size.longest or 0) + 1, 2**62)  # no inner product is larger than the longest square
+    reach = min(math.ceil(size.longest or 0) + 1, 2**63 - BINS)  # no inner product is larger than the longest square
 
     # Each block of queries meets each block of candidates in a group of its own.
     n_query, n_candidate = -(-size.queries // QUERY_BLOCK), -(-size.rows // CANDIDATE_BLOCK)
@@ -102,9 +103,11 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, key: str = "vec
     group = ["dims", "q", "c"]
     candidates = dealt(whole.select("id", "vector", "dims"), "c", "q").groupBy(*group)
     queries = whole.where("asks").select("id", "vector", "dims")
-    width = max(1, -(-2 * reach // BINS))
-    state = queries.select("id", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width"),
-                           F.lit(width * BINS).cast("long").alias("span"), F.lit(0).cast("long").alias("above"))
+    half = BINS // 2
+    width = reach // half + 1
+    # A span of 0 stands for all scores.
+    state = queries.select("id", F.lit(-half * width).cast("long").alias("low"), F.lit(width).cast("long").alias("width"),
+                           F.lit(0).cast("long").alias("span"), F.lit(0).cast("long").alias("above"))
     while True:
         asked = dealt(queries.join(state, "id"), "q", "c").groupBy(*group)
         bins = (asked.cogroup(candidates).applyInPandas(_counted(k), "id long, bin long, n long")
@@ -117,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, key: str = "vec
         narrower = max(1, -(-width // BINS))
         state = stage(state.join(found, "id", "left").select(
             "id", F.when(F.col("at").isNull(), F.col("low")).otherwise(
-                F.col("low") + F.col("at.bin") * F.col("width")).alias("low"),
+                F.col("low") + half * F.col("width") + (F.col("at.bin") - half) * F.col("width")).alias("low"),
             F.lit(narrower).cast("long").alias("width"), F.col("width").alias("span"),
             (F.col("above") + F.coalesce(F.col("at.higher"), F.lit(0))).alias("above")), "score-bins")
         if width == 1:

@@ -11,6 +11,7 @@ logistic classifier, which decides on the candidates.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,24 +41,46 @@ COUNTER_CUES = r"(?i)\b(?:order|invoice|isbn|issn|version|part|serial|ref|item|p
 #: Characters before a span that the cue words are looked for in.
 NEAR = 40
 ACCEPT = 0.9
+#: Elements of an array that are added up one by one.
+PART = 256
 FEATURES = ("shape", "cue", "counter", "after_colon", "near_strict")
 LABELERS = 3
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number what all numbers before it come to, starting from 0.
+
+    Spark copies an array that grows by one element, so long ones are built from
+    parts of :data:`PART` elements.
+    """
+    def running(part: Column, first: Column) -> Column:
+        none = F.expr("cast(array() as array<int>)")
+        return F.aggregate(part, F.struct(first.alias("at"), none.alias("out")), lambda state, x: F.struct(
+            add(state["at"], x).alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out")), lambda state: state["out"])
+
+    last = F.greatest(F.floor((F.size(values) - 1) / PART), F.lit(0)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * PART + 1, F.lit(PART)))
+    return _bound(parts, lambda parts: F.flatten(F.zip_with(
+        parts, running(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), add)), F.lit(0)), running)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Non-overlapping matches from the left: start, end (exclusive, in characters) and the words found."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr("cast(array() as array<struct<start:int,end:int,found:string>>)")
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        item = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(item)).alias("spans"))
+    def place(pairs: Column) -> Column:
+        starts = _before(F.transform(pairs, lambda pair: pair["gap"] + F.length(pair["found"])), lambda a, b: a + b)
+        return F.zip_with(pairs, starts, lambda pair, at: F.struct(
+            (at + pair["gap"]).alias("start"), (at + pair["gap"] + F.length(pair["found"])).alias("end"),
+            pair["found"].alias("found")))
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
-                       lambda gap, word: F.struct(gap.alias("gap"), word.alias("found")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
+    pairs = _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
+        lambda gap, word: F.struct(F.length(gap).alias("gap"), word.alias("found"))))
+    return _bound(pairs, place)
 
 
 def _luhn(digits: Column) -> Column:
@@ -193,15 +216,15 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def with_spans(docs: DataFrame, *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of ``docs``, and ``strict_spans`` and ``spans``: arrays of (start, kind, end).
+def with_spans(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``row`` with the columns ``keep`` of ``docs``, and ``strict_spans`` and ``spans``: arrays of (start, kind, end).
 
     ``kind`` is the place in :data:`KINDS`.  Every strict match is in both;
     ``spans`` also has the accepted candidates.  Null and empty texts have no
     spans.  Rows are judged on their own, so repeated rows get equal results.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(*keep, strict_spans(body).alias("strict_spans"), body.alias("_body"))
+    found = docs.select(F.struct(*keep).alias("row"), strict_spans(body).alias("strict_spans"), body.alias("_body"))
     found = stage(found.withColumn("candidates", candidate_spans(F.col("_body"), F.col("strict_spans")))
                   .drop("_body"), "personal-data")
     model = fit_model(found)
@@ -218,7 +241,7 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     kinds = F.transform("strict_spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
-    return found.select(key, *counts, F.sha2(F.encode(_listed(F.col("strict_spans")), "UTF-8"), 256).alias("base_sha256"),
+    return found.select(F.col("row")[key].alias(key), *counts, F.sha2(F.encode(_listed(F.col("strict_spans")), "UTF-8"), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
 
 
@@ -228,16 +251,16 @@ def mask_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
     Spans that overlap are replaced together, under the name of the first.  Null
     texts stay null; every row and column stays.
     """
-    found = with_spans(docs, text=text, keep=tuple(docs.columns))
+    found = with_spans(docs, text=text, keep=docs.columns)
     names = F.array(*(F.lit(f"<{k.upper()}>") for k in KINDS))
-    body = F.col(text)
+    body = F.col("row")[text]
 
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(body, state["at"] + 1, span["start"] - state["at"])
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            fresh, F.concat(state["out"], gap, F.get(names, span["kind"]))).otherwise(state["out"]).alias("out"))
+    def replace(span: Column, done: Column) -> Column:
+        gap = F.substring(body, done + 1, span["start"] - done)
+        return F.when(span["start"] >= done, F.concat(gap, F.get(names, span["kind"]))).otherwise("")
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
-                         lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.length(body))))
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(body)).select(*docs.columns)
+    ends = F.transform("spans", lambda span: span["end"])
+    pieces = F.zip_with("spans", _before(ends, lambda a, b: F.greatest(a, b)), replace)
+    masked = F.concat(F.array_join(pieces, ""), F.substring(body, F.array_max(ends) + 1, F.length(body)))
+    masked = F.when(F.size("spans") > 0, masked).otherwise(body)
+    return found.select(*(masked.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
