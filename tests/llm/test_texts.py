@@ -1,6 +1,7 @@
 """Page texts, languages, personal data, encoding and packing."""
 
 import hashlib
+import math
 import os
 import re
 import time
@@ -72,6 +73,44 @@ def test_wrappers_around_the_page_are_kept():
     assert html_text.main_text(f"<body><div>{text}</div>{teasers}{talk}").split("\n") == expected
 
 
+def test_parts_that_only_sound_like_page_furniture():
+    """Ids that headings are linked by, and an article's own header; adverts, author boxes and replies go."""
+    text = "some words about the matter at hand, " * 12
+    page = f"""<body><div>Buy shoes <a href=/x>now</a></div><article><header><h1>Headline</h1><p>By <a href=/j>Jane</a></p></header>
+        <p>{text}<h2 id="related-work">Related work</h2><p>{text}<h2 id="social-impact">Impact</h2>
+        <section id="header-files"><p>{text}</section></article><div class="author-box"><p>{text}</div>
+        <section class="replies"><p>{text}<p>{text}</section><div id="comments-list"><p>{text}</div></body>"""
+    block = text.strip()
+    assert html_text.main_text(page).split("\n") == ["Headline", block, "Related work", block, "Impact", block]
+
+
+def brute_density(node):
+    """Characters outside white space, tags, and both in links, counted anew for every node."""
+    texts, tags, link_texts, link_tags = [], 0, [], 0
+    stack = [(part, node.tag == "a") for part in node.parts]
+    while stack:
+        part, linked = stack.pop()
+        if isinstance(part, str):
+            texts.append(part)
+            link_texts += [part] * linked
+        elif not part.drop:
+            tags, link_tags = tags + 1, link_tags + (part.tag == "a")
+            stack += [(p, linked or part.tag == "a") for p in part.parts]
+    return *(len("".join(t).replace(" ", "")) for t in (texts, link_texts)), tags, link_tags
+
+
+def test_densities_of_stored_pages(spark, sf0001):
+    for row in spark.read.parquet(os.path.join(sf0001, "pages.parquet")).collect():
+        tree = html_text.Tree()
+        tree.feed(row.html)
+        html_text._measure(tree.nodes)
+        for n in tree.nodes:
+            if not n.drop:
+                assert (n.chars, n.link_chars, n.tags, n.link_tags) == brute_density(n)
+                below = sum(p.density for p in n.parts if not isinstance(p, str) and p.tag not in html_text.INLINE)
+                assert math.isclose(n.total, below or n.density)
+
+
 def test_pages_without_text(spark):
     pages = [None, "", "<", "<p", "</p>", "<nav>menu</nav>", "plain words", "<div>" * 3000 + "deep", "<p>a&am"]
     rows = spark.createDataFrame([(i, None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")

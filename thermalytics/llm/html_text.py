@@ -2,8 +2,9 @@
 
 For every node of a page's tree, the density is its characters per tag, lowered
 by the share of both that links take.  The node whose child blocks have the
-largest summed density lies in the article.  The element around it that holds the
-content is kept whole, and so is what stands beside that, except for menus.
+largest summed density lies in the article.  The lowest density on the way from there
+to the body is the threshold: the element that holds the article is kept whole, and of
+what stands beside it only what comes near that density.
 """
 
 from __future__ import annotations
@@ -29,11 +30,19 @@ IN_HEAD = frozenset("head title base link meta style script noscript template".s
 MARKED = re.compile(
     r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|respond|cookies?|consent|"
     r"notices?|alert|nav\w*|menu|breadcrumbs?|header|footer|share|sharing|social|related|newsletter|subscribe|"
-    r"popup|modal|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"popup|modal|complementary|contentinfo|replies|author-?(?:box|bio|info))(?:$|[\s_-])", re.I)
+#: An id is also the target of links to a heading, so it marks a part only if all of its words do.
+MARKED_ID = re.compile(
+    r"(?:(?:^|[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|comments?|disqus|respond|replies|cookies?|consent|"
+    r"notices?|alert|nav\w*|menu|breadcrumbs?|header|footer|share|sharing|newsletter|subscribe|popup|modal|"
+    r"site|page|main|top|left|right|bottom|list|area|wrapper|container|thread|[0-9]+))+", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Marked parts that can be longer than the article.
 LONG = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|cookies?|consent|notices?|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|replies|cookies?|consent|notices?|"
     r"alert|newsletter|popup|modal)(?:$|[\s_-])", re.I)
+#: Elements that may be a part of the page on their own.
+BOXES = frozenset("div section table ul ol dl details figure".split())
 WHOLE = frozenset(("html", "body", "main", "article"))
 #: An opening tag closes an open element of these kinds, unless one of the limits lies between.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -41,6 +50,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 LIMITS = frozenset("ul ol dl table article section div body td th blockquote".split())
 #: A part beside the content is a menu if it has this many links and they make up most of its text.
 MENU_LINKS = 3
+#: A part beside the content is sparse below this share of the threshold; sections of short paragraphs are well above it.
+SPARSE = 0.2
 #: Without an article or main element, the content is the first part around the densest node with this share of the text.
 NEARLY_ALL = 0.9
 FIELDS = "page_id long, url string, text string, n_chars long"
@@ -49,13 +60,13 @@ FIELDS = "page_id long, url string, text string, n_chars long"
 class Node:
     """An element: its text pieces and children in order, and the counts below it."""
 
-    __slots__ = ("tag", "parent", "parts", "drop", "marked", "long", "plain", "article", "heads", "chars", "tags",
+    __slots__ = ("tag", "parent", "parts", "drop", "hollow", "marked", "long", "plain", "article", "heads", "chars", "tags",
                  "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, drop: bool = False):
         self.tag, self.parent, self.drop = tag, parent, drop
         self.parts: list[str | Node] = []
-        self.marked = self.long = False
+        self.hollow = self.marked = self.long = False
         self.plain = self.article = 0
         self.heads: frozenset[str] = frozenset()
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -81,8 +92,12 @@ class Tree(HTMLParser):
             self._close(CLOSES[tag], LIMITS)
         elif tag not in INLINE:
             self._close(("p",), LIMITS)
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        node = Node(tag, self.at, self.at.drop or tag in OUTSIDE)
+        marks = "" if not attrs or tag in HEADINGS else " ".join(
+            v for k, v in attrs if v and (k in ("class", "role") or k == "id" and MARKED_ID.fullmatch(v)))
+        # Of an article's own header only the headings belong to its text.
+        heads = tag == "header" and any(n.tag in ("article", "main") for n in (self.at, *_above(self.at)))
+        node = Node(tag, self.at, self.at.drop or tag in OUTSIDE and not heads)
+        node.hollow = heads or self.at.hollow and tag not in HEADINGS
         node.marked = tag == "form" or bool(marks and tag not in WHOLE and MARKED.search(marks))
         node.long = node.marked and bool(LONG.search(marks))
         self.at.parts.append(node)
@@ -101,7 +116,8 @@ class Tree(HTMLParser):
     def handle_data(self, data):
         if self.at.tag == "head" and not data.isspace():
             self.at = self.at.parent
-        self.at.parts.append(data)
+        if not self.at.hollow:
+            self.at.parts.append(data)
 
     def _close(self, tags, limits):
         node = self.at
@@ -186,29 +202,32 @@ def _measure(nodes: list[Node]) -> None:
         node.total = node.total or node.density
 
 
-def _content(nodes: list[Node]) -> Node:
+def _content(best: Node, root: Node) -> Node:
     """The element around the densest node that holds the page's content."""
-    root = nodes[0]
-    best = max((n for n in nodes if not n.drop and n.chars and n.tag not in INLINE), key=lambda n: n.total, default=root)
-    around, node = best, best
-    while node is not root:
-        if node.tag in ("main", "article"):
-            around = node
-        node = node.parent
-    if around.tag in ("main", "article"):
-        return around
+    named = [n for n in (best, *_above(best)) if n.tag in ("main", "article")]
+    if named:
+        return named[-1]
+    around = best
     while around.parent not in (None, root) and around.chars < NEARLY_ALL * root.chars:
         around = around.parent
     return around
 
 
-def _drop_menus(nodes: list[Node]) -> None:
-    """Drop what stands beside the content and consists of links; all other text belongs to the page."""
-    node = _content(nodes)
+def _select(nodes: list[Node]) -> None:
+    """Drop what stands beside the content and is a menu or far less dense than every node from there up to the body.
+
+    Headings and paragraphs are no parts of their own; they stay where the page has them.
+    """
+    root = nodes[0]
+    best = max((n for n in nodes if not n.drop and n.chars and n.tag not in INLINE), key=lambda n: n.total, default=root)
+    threshold = min(n.density for n in (best, *_above(best)))
+    node = _content(best, root)
     while node.parent is not None:
         for part in node.parent.parts:
             if isinstance(part, Node) and part is not node and part.tag not in INLINE:
-                part.drop = part.drop or part.link_tags >= MENU_LINKS and 2 * part.link_chars > part.chars
+                menu = part.link_tags >= MENU_LINKS and 2 * part.link_chars > part.chars
+                sparse = part.tag in BOXES and part.density < SPARSE * threshold and "h1" not in part.heads
+                part.drop = part.drop or menu or sparse
         node = node.parent
 
 
@@ -242,7 +261,7 @@ def main_text(html: str | None) -> str:
     tree.close()
     _drop_marked(tree.nodes)
     _measure(tree.nodes)
-    _drop_menus(tree.nodes)
+    _select(tree.nodes)
     return "\n".join(_blocks(tree.root))
 
 
