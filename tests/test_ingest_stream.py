@@ -5,9 +5,10 @@ row appear."""
 import os
 import tempfile
 
+from thermalytics.operators.logparse import line_messages
 from thermalytics.sinks.point_store import read_store
 from thermalytics.sources.logs import stream_log_files
-from thermalytics.streaming.ingest import run_log_ingest
+from thermalytics.streaming.ingest import archive_messages, run_log_ingest
 
 HEADER = "        Date        , GPU Temperature [°C] , GPU Load [%] , Board Power Draw [W] ,"
 
@@ -40,3 +41,13 @@ def test_each_file_ingested_once_across_restarts(spark):
     assert {r.scenario for r in sessions.collect()} == {"gaming", "idle"}
     rollup = read_store(spark, f"{out}/gpu_metrics_daily", order="batch").collect()
     assert {r.field for r in rollup} == {"gpu_temperature", "gpu_load", "board_power_draw"}
+
+
+def test_logs_of_one_name_are_archived_apart(spark, tmp_path):
+    """The lines are made up for the test."""
+    rows = [(f"landing/device_id={d}/GPU-Z Sensor Log.txt", i, line) for d in "ab"
+            for i, line in enumerate(("Date,GPU Load [%],", f"2024-03-01 10:00:00,{ord(d)},"))]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    archive_messages(line_messages(lines), str(tmp_path / "archive"))
+    found = spark.read.text(str(tmp_path / "archive")).collect()
+    assert {r.device_id: str(ord(r.device_id)) in r.value for r in found} == {"a": True, "b": True}

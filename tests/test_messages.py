@@ -56,3 +56,10 @@ def test_plain_decimal(spark):
     got = [r.s for r in df.select(plain_decimal(F.col("v")).alias("s")).collect()]
     assert got == ["1750.0", "0.725", "10000000.0", "0.0001", "-0.000025", "123456789.125", "0.0"]
     assert [float(s) for s in got] == vals
+
+
+def test_text_after_the_object_is_rejected(spark):
+    good = b'{"Date": "2024-03-01 00:00:00"}'
+    rows = [rec(i, good + tail) for i, tail in enumerate((b"", b" \n", b"]", b"] junk", b"}", b"x", b" {}", b",{}", b',{}] x'))]
+    d = M.decode_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("offset").collect()
+    assert [r.status for r in d] == ["ok"] * 2 + ["bad_json"] * 7

@@ -90,3 +90,13 @@ def test_stored_uploads_match_a_plain_loop(spark, sf001, odd):
     for root in (sf001, odd):
         got = {tuple(row) for row in upload_ingest_job(spark, root).collect()}
         assert got == set(expected(f"{root}/log_files_raw.parquet"))
+
+
+def test_every_new_upload_is_archived(spark):
+    out = tempfile.mkdtemp(prefix="uploads-")
+    grown = {"20240301_100000": (HEADER + ONE).encode(), "20240301_100100": (HEADER + ONE + TWO).encode()}
+    ingest_uploads(spark, files(spark, grown), out)
+    archived = spark.read.text(f"{out}/archive/*").groupBy("source_file").count().collect()
+    assert {r.source_file: r["count"] for r in archived} == {"20240301_100000_Log a": 1, "20240301_100100_Log a": 2}
+    assert current_points(spark, out).where("measurement = 'gpu_metrics'").count() == 4
+    assert upload_ledger(spark, out).where("s3_key is null").count() == 0

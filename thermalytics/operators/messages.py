@@ -34,12 +34,12 @@ def message_schema(text_readings: bool = False) -> T.StructType:
 def one_object(text: Column) -> Column:
     """The text is one JSON object and nothing else; NaN and infinities count as numbers.
 
-    Between brackets such a text is a list with one element, which junk or a
-    second object behind the first would spoil.
+    In a list before another element such a text is the first of two, which a bracket,
+    junk or a second object behind it would spoil.
     """
     plain = F.regexp_replace(text, r"(?<=[:\s])[+-]?(?:NaN|Infinity|INF)(?=\s*[,}])", "0")
-    listed = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
-    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{")) & (listed == 1)
+    after = F.get_json_object(F.concat(F.lit("["), plain, F.lit(',"after"]')), "$[1]")
+    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{")) & (after == "after")
 
 
 def decode_messages(messages: DataFrame, headers: Sequence[str] = HEADER_NAMES) -> DataFrame:

@@ -51,16 +51,16 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 
 def archive_messages(messages: DataFrame, path: str) -> None:
-    """Archive accepted lines per file, each with the file's name and record count."""
+    """Archive accepted lines per device and file, each with the file's name and record count."""
     source = L.session_of(F.col("file_path"))
     counts = messages.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
     archived = messages.join(counts, "file_path").select(
-        source.alias("source_file"),
+        L.device_of(F.col("file_path")).alias("device_id"), source.alias("source_file"),
         F.concat(F.lit('{"source_file":'), L.json_text(source), F.lit(',"record_count":'),
                  F.col("_n").cast("string"), F.lit(',"record":'), F.col("value"),
                  F.lit("}")).alias("value"))
-    (archived.repartition("source_file").write.mode("overwrite").option("compression", "gzip")
-     .partitionBy("source_file").text(path))
+    (archived.repartition("device_id", "source_file").write.mode("overwrite").option("compression", "gzip")
+     .partitionBy("device_id", "source_file").text(path))
 
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
@@ -87,11 +87,11 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
         upsert_points(spark, tagged, f"{out}/gpu_sessions",
                       key=["measurement", "device_id", "scenario", "field", "ts"], order="batch")
 
-        # Hourly rollup of every date this batch touched, from the whole store.
-        dates = pts.select(F.to_date("ts").alias("date")).distinct()
+        # Hourly rollup of the few dates this batch touched; the store is not read for others.
+        dates = [r.date for r in pts.select(F.to_date("ts").alias("date")).distinct().collect()]
         store = read_store(spark, f"{out}/gpu_metrics", order="source")
         if store is not None:  # None until some file has brought a numeric reading
-            rollup = (hourly_rollup(store.join(dates, "date", "left_semi"))
+            rollup = (hourly_rollup(store.where(F.col("date").isin(dates)))
                       .withColumn("measurement", F.lit("gpu_metrics_daily")).withColumn("batch", F.lit(batch_id)))
             upsert_points(spark, rollup, f"{out}/gpu_metrics_daily", order="batch")
 
@@ -99,7 +99,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
         ledger = results.join(content_digests(lines), "file_path").select(
             F.col("file_path").alias("path"), "content_md5",
             F.current_timestamp().alias("processed_at"),
-            F.concat(F.lit(archive + "/source_file="), F.col("session_id")).alias("s3_key"),
+            F.concat(F.lit(archive + "/device_id="), F.col("device_id"), F.lit("/source_file="), F.col("session_id")).alias("s3_key"),
             F.col("records_parsed").alias("records"), "scenario")
         ledger.write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
         results.write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")

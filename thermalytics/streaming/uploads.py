@@ -2,8 +2,8 @@
 
 A log is a device's log name; its uploads are ordered by path, which starts with
 the upload time.  An upload whose content equals that of the one before it is
-only recorded.  Of the others the last one of a run is parsed: it takes the place
-of every earlier upload of its log.
+only recorded.  The others are archived, and the last one of a run is loaded: it takes
+the place of every earlier upload of its log.
 
 The ledger is written last and says which run's data of which upload counts.  A run
 that stops half-way therefore leaves nothing that readers see, and the next run does
@@ -47,7 +47,7 @@ def upload_ledger(spark: SparkSession, out: str) -> DataFrame:
     """One row per upload that was read.
 
     ``records``, ``skipped`` and ``scenario`` are null for an upload that was not
-    parsed, because it brought nothing new or a later one took its place at once.
+    loaded, because it brought nothing new or a later one took its place at once.
     """
     return _table(spark, f"{out}/ledger", LEDGER)
 
@@ -76,15 +76,17 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out: str) -> None:
 
     judge_uploads(digests.where("problem is null"), ledger).write.parquet(f"{work}/uploads")
     uploads = spark.read.parquet(f"{work}/uploads")
-    chosen = files.join(uploads.where("parsed").select("path"), "path", "left_semi")
+    chosen = files.join(uploads.where("ingested").select("path"), "path", "left_semi")
     read_stored_files(chosen).where("problem is null").drop("problem").write.parquet(f"{work}/lines")
-    lines = spark.read.parquet(f"{work}/lines")
+    ingested = spark.read.parquet(f"{work}/lines")
+    archive_messages(L.line_messages(ingested), archive)
+
+    # Of several new uploads of a log only the last one's points count.
+    lines = ingested.join(uploads.where("parsed").select(F.col("path").alias("file_path")), "file_path", "left_semi")
 
     samples = L.log_samples(lines, keep_path=True)
     file_results(lines, samples).write.parquet(f"{work}/results")
     results = spark.read.parquet(f"{work}/results")
-    archive_messages(L.line_messages(lines), archive)
-
     scenarios = results.select("file_path", "scenario")
     readings = L.log_points(lines).withColumn("measurement", F.lit("gpu_metrics"))
     session_points = (samples.withColumnRenamed("seq", "line_no")
@@ -96,7 +98,7 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out: str) -> None:
     entries = uploads.join(results.withColumnRenamed("file_path", "path").drop("device_id"), "path", "left")
     entries.select(
         "path", *LOG, "content_md5", "ingested", F.lit(run).alias("run"), F.current_timestamp().alias("processed_at"),
-        F.when(F.col("parsed"), F.lit(archive)).alias("s3_key"), F.col("records_parsed").alias("records"),
+        F.when(F.col("ingested"), F.lit(archive)).alias("s3_key"), F.col("records_parsed").alias("records"),
         F.col("records_skipped").alias("skipped"), "scenario").write.mode("append").parquet(f"{out}/ledger")
 
 
