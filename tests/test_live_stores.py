@@ -6,12 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermalytics.operators.ledger import file_change_gate, upload_gate
-from thermalytics.plans import points, topic
+from thermalytics.operators.messages import delivery_check
+from thermalytics.operators.points import record_points
+from thermalytics.plans import logs, points, topic
 from thermalytics.plans.reference import reference_sql
 from thermalytics.sinks.live_store import LiveStore
 from thermalytics.sinks.summaries import read_summaries, renew_summaries
+from thermalytics.sources.archive import read_any_records
 from thermalytics.sources.landing import scan_landing
-from thermalytics.streaming.live import kept_points_stream
+from thermalytics.streaming.live import (
+    WINDOW_KEY,
+    flagged_history,
+    kept_points_stream,
+    read_keyed,
+    repair_windows,
+    run_live_job,
+)
 from thermalytics.streaming.spikes import spike_stream, spikes_so_far
 
 from .compare import assert_same, duck
@@ -162,3 +172,65 @@ def test_only_days_with_later_writes_are_summarised_again(spark, tmp_path):
     later = first.union(batch(spark, ("a", 0, 5, 3)))
     assert renew_summaries(spark, later, path) == [at(0).date()]
     assert sorted((r.points, r.max_value) for r in read_summaries(spark, path).collect()) == [(1, 2), (1, 5)]
+
+
+WINDOWS = """SELECT device_id, time_bucket(INTERVAL 30 SECOND, ts) AS window_start, time_bucket(INTERVAL 30 SECOND, ts) + INTERVAL 30 SECOND AS window_end,
+    avg(gpu_temperature) AS avg_gpu_temp, max(gpu_temperature) AS max_gpu_temp, min(gpu_temperature) AS min_gpu_temp,
+    avg(hot_spot) AS avg_hot_spot, max(hot_spot) AS max_hot_spot, avg(cpu_temperature) AS avg_cpu_temp, max(cpu_temperature) AS max_cpu_temp,
+    avg(gpu_load) AS avg_gpu_load, max(gpu_load) AS max_gpu_load, avg(board_power_draw) AS avg_power_draw,
+    max(board_power_draw) AS max_power_draw, min(board_power_draw) AS min_power_draw, avg(memory_used) AS avg_memory_used,
+    max(memory_used) AS max_memory_used, avg(system_memory_used) AS avg_system_memory, max(system_memory_used) AS max_system_memory,
+    avg(gpu_clock) AS avg_gpu_clock, avg(memory_clock) AS avg_memory_clock, count(*) AS record_count
+    FROM ({}) WHERE status = 'ok' GROUP BY ALL"""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_repaired_windows_lack_nothing(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(topic.window_repair_job(spark, root).drop("repaired"), duck(root, WINDOWS.format(reference_sql("decode_messages"))))
+
+
+def test_only_incomplete_windows_are_repaired(spark, sf0001, tmp_path):
+    schema, out = cut_topic(spark, sf0001, tmp_path / "topic"), str(tmp_path / "live")
+    early = spark.read.schema(schema).parquet(f"{tmp_path}/topic/0").where("key is not null").limit(20)
+    early.withColumn("offset", F.col("offset") + 10**9).coalesce(1).write.parquet(f"{tmp_path}/topic/late")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic/*")
+    run_live_job(stream, out, extra=["hot_spot"])
+    history = spark.read.parquet(f"{out}/history")
+    lost = history.count() - read_keyed(spark, f"{out}/windows", WINDOW_KEY).agg(F.sum("record_count")).first()[0]
+    changed = repair_windows(spark, history, f"{out}/windows", f"{out}/first")
+    assert lost > 0 and 0 < changed.count() <= lost
+    assert repair_windows(spark, history, f"{out}/windows", f"{out}/second").count() == 0
+    assert read_keyed(spark, f"{out}/windows", WINDOW_KEY).agg(F.sum("record_count")).first()[0] == history.count()
+
+
+def test_delivery(spark, odd):
+    found = topic.delivery_check_job(spark, odd)
+    points = duck(odd, f"SELECT device_id, count(*) AS n FROM ({reference_sql('stream_points_loader')}) GROUP BY ALL")
+    sent = duck(odd, f"SELECT device_id, count(*) AS n, count_if(status <> 'ok') AS bad FROM ({reference_sql('decode_messages')}) GROUP BY ALL")
+    due = {None if d != d else d: n for d, n in points.itertuples(index=False)}
+    expected = {(d if d == d else None, n, bad, n - bad, due.get(d if d == d else None, 0)) for d, n, bad in sent.itertuples(index=False)}
+    assert {tuple(r)[:5] for r in found.collect()} == expected
+    assert all(r.complete and r.points_stored == r.points_due for r in found.collect())
+    messages = spark.read.parquet(f"{odd}/sensor_messages.parquet")
+    missing = delivery_check(messages, topic._curated_names(spark, odd), flagged_history(messages).where("offset > 5"), None).collect()
+    assert not any(r.complete for r in missing if r.points_due)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_store_from_archives_equals_that_from_logs(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(logs.archive_reload_job(spark, root), duck(root, f"""SELECT device_id, field, count(*) AS points, min(ts) AS first_ts,
+        max(ts) AS last_ts, avg(value) AS mean_value FROM ({reference_sql("bulk_points_load")}) GROUP BY ALL"""))
+
+
+def test_archives_in_both_layouts_with_unknown_sensors(spark, tmp_path):
+    records = ['{"Date":"2024-03-01 10:00:00","New Sensor":7,"Text":"12","None":null}', '{"Date":"bad","New Sensor":8}']
+    for layout, text in (("array", f"[{records[0]},\n {records[1]}]"), ("lines", "\n".join(records) + "\n")):
+        folder = tmp_path / layout / "file_path=device_id%3Da%2Flog.txt"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(text)
+        found = read_any_records(spark, str(tmp_path / layout), layout)
+        assert found.count() == 2
+        point, = record_points(found).collect()
+        assert (point.device_id, point.field, point.value, point.source.record_no) == ("a", "new_sensor", 7, 0)

@@ -109,3 +109,27 @@ def readings_by_field(decoded: DataFrame, fields: dict[str, str], keys: Sequence
     cols: list[Column] = [F.col(c).alias(f) for c, f in fields.items()]
     long = decoded.select(*keys, *cols).unpivot(list(keys), list(fields.values()), "field", "value")
     return long.filter(F.col("value").isNotNull())
+
+
+def delivery_check(messages: DataFrame, fields: dict[str, str], history: DataFrame, points: DataFrame) -> DataFrame:
+    """Per device with any message: what was sent, what each store holds, and whether that is complete.
+
+    ``history`` has a row for every decoded message, and ``points``, which may be None
+    for an empty store, the latest value of each field (reading column -> field) and
+    time.  Both are counted as they are stored.
+    """
+    decoded = decode_messages(messages)
+    due = readings_by_field(decoded.where("status = 'ok'"), fields, ["device_id", "ts"]).distinct()
+    counts = [decoded.select("device_id", F.lit("messages").alias("what")),
+              decoded.where("status <> 'ok'").select("device_id", F.lit("rejected").alias("what")),
+              history.select("device_id", F.lit("history_rows").alias("what")),
+              due.select("device_id", F.lit("points_due").alias("what"))]
+    if points is not None:
+        counts.append(points.select("device_id", F.lit("points_stored").alias("what")))
+    every = counts[0]
+    for part in counts[1:]:
+        every = every.unionByName(part)
+    names = ("messages", "rejected", "history_rows", "points_due", "points_stored")
+    found = every.groupBy("device_id").agg(*(F.count_if(F.col("what") == name).alias(name) for name in names))
+    complete = (F.col("history_rows") == F.col("messages") - F.col("rejected")) & (F.col("points_stored") == F.col("points_due"))
+    return found.where("messages > 0").withColumn("complete", complete)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from thermalytics.catalog import READINGS, SENSORS, generic_name, generic_name_col
 from thermalytics.functions.numbers import plain_decimal
+from thermalytics.functions.times import parse_log_date
+from thermalytics.operators.logparse import device_of
 from thermalytics.sources.points import POINT_KEY
 
 MEASUREMENT = "gpu_metrics"
@@ -42,14 +44,19 @@ def curated_points(samples: DataFrame, keys: Sequence[str] = ("device_id", "ts")
     return wide_to_points(samples, fields, keys, measurement)
 
 
-def generic_points(records: DataFrame, keys: Sequence[str],
-                   measurement: str = MEASUREMENT) -> DataFrame:
-    """Long records ``(..., name, value)`` to points under the generic field
-    name of each header; the date column and non-numeric cells are skipped."""
-    pts = records.filter((F.col("name") != "Date") & (F.col("name") != "")
-                         & F.col("value").isNotNull())
-    return pts.select(*keys, generic_name_col(F.col("name")).alias("field"), "value",
-                      F.lit(measurement).alias("measurement"))
+def record_points(records: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
+    """Archived records (file_path, record_no, record) as points under the generic field name of each header.
+
+    Only numbers count, and records without a valid ``Date`` give none.  ``source``
+    orders the points for upserts: the greatest file, then its last record.
+    """
+    ts = parse_log_date(F.try_variant_get(F.col("record")["Date"], "$", "string"))
+    cells = records.select("file_path", "record_no", ts.alias("ts"), F.explode("record").alias("name", "cell")).where("ts is not null")
+    number = F.when(F.schema_of_variant("cell").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get("cell", "$", "double"))
+    return cells.where(F.col("name") != "Date").select(
+        F.lit(measurement).alias("measurement"), device_of(F.col("file_path")).alias("device_id"),
+        generic_name_col(F.col("name")).alias("field"), "ts", number.alias("value"),
+        F.struct("file_path", "record_no").alias("source")).where("value is not null")
 
 
 def canonical_fields(points: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -106,5 +113,5 @@ def line_protocol(points: DataFrame, measurement: str = MEASUREMENT,
     return g.select(line.alias("line"))
 
 
-__all__ = ["POINT_KEY", "MEASUREMENT", "wide_to_points", "curated_points", "generic_points",
+__all__ = ["POINT_KEY", "MEASUREMENT", "wide_to_points", "curated_points", "record_points",
            "canonical_fields", "resolve_latest", "line_protocol"]

@@ -170,3 +170,29 @@ def stream_temperature_spikes(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "live-spikes")
     spike_stream(_stream(spark, root), out, f"{out}/_checkpoint")
     return spikes_so_far(spark, out)
+
+
+def window_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """The live job's windows after messages that came too late for it were added from the history."""
+    from thermalytics.operators.windows import WINDOW_METRIC_COLUMNS
+    from thermalytics.streaming.live import WINDOW_KEY, read_keyed, repair_windows, run_live_job
+
+    out = run_folder(spark, "live-job")
+    run_live_job(_stream(spark, root), out, extra=["hot_spot"])
+    changed = repair_windows(spark, spark.read.parquet(f"{out}/history"), f"{out}/windows", f"{out}/repair").select(
+        F.col("device_id").alias("of_device"), F.col("window_start").alias("start"))
+    current = read_keyed(spark, f"{out}/windows", WINDOW_KEY).select("device_id", *WINDOW_METRIC_COLUMNS)
+    same = F.col("device_id").eqNullSafe(F.col("of_device")) & (F.col("window_start") == F.col("start"))
+    return current.join(changed, same, "left").select(*current.columns, F.col("start").isNotNull().alias("repaired"))
+
+
+def delivery_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device whether every message of the topic has arrived in the live history and the point store."""
+    from thermalytics.sinks.point_store import read_store
+    from thermalytics.streaming.live import append_history, points_stream
+
+    out, names = run_folder(spark, "delivery"), _curated_names(spark, root)
+    append_history(_stream(spark, root), f"{out}/history", f"{out}/_checkpoints/history")
+    points_stream(spark, _stream(spark, root), f"{out}/points", f"{out}/_checkpoints/points", names)
+    return M.delivery_check(_messages(spark, root), names, spark.read.parquet(f"{out}/history"),
+                            read_store(spark, f"{out}/points", order="arrival"))

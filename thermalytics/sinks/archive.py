@@ -34,3 +34,14 @@ def record_count_mismatches(archive: DataFrame) -> DataFrame:
     w = Window.partitionBy(SOURCE)
     checked = archive.withColumn("_rows", F.count(F.lit(1)).over(w))
     return checked.filter(F.col("_rows") != F.col("record_count")).select(SOURCE).distinct()
+
+
+def write_array_archive(messages: DataFrame, path: str) -> None:
+    """Write JSON records (file_path, line_no, value) as one gzipped array a file, under ``file_path=<its path>``.
+
+    A log file is a few MB, so its records fit in one row.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    arrays = messages.groupBy("file_path").agg(F.array_join(F.transform(ordered, lambda r: r["value"]), ",").alias("records"))
+    (arrays.select("file_path", F.concat(F.lit("["), "records", F.lit("]")).alias("value"))
+     .write.option("compression", "gzip").partitionBy("file_path").text(path))

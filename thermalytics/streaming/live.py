@@ -35,17 +35,17 @@ def _finish(writer, once: bool):
     return writer.start()
 
 
-def flagged_history(messages: DataFrame) -> DataFrame:
-    """Decoded, flagged samples in the history table's shape."""
+def flagged_history(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Decoded, flagged samples in the history table's shape, with ``extra`` readings."""
     decoded = M.decoded_samples(messages)
     flagged = alerts.flag_anomalies(decoded).withColumn("date", F.to_date("ts"))
-    return flagged.select(*HISTORY_COLUMNS)
+    return flagged.select(*HISTORY_COLUMNS, *extra)
 
 
-def append_history(messages: DataFrame, path: str, checkpoint: str, once: bool = True):
+def append_history(messages: DataFrame, path: str, checkpoint: str, once: bool = True, extra: Sequence[str] = ()):
     """Append every decoded, flagged sample, late ones included, to a Parquet
     history partitioned by date."""
-    writer = (flagged_history(messages).writeStream.format("parquet").outputMode("append")
+    writer = (flagged_history(messages, extra).writeStream.format("parquet").outputMode("append")
               .partitionBy("date").option("path", path).option("checkpointLocation", checkpoint))
     return _finish(writer, once)
 
@@ -99,11 +99,31 @@ def emit_updates(stream: DataFrame, checkpoint: str, sink: str | Callable = "con
     return _finish(writer, once)
 
 
-def run_live_job(messages: DataFrame, out: str, once: bool = True) -> list:
+def repair_windows(spark: SparkSession, history: DataFrame, path: str, work: str, every: str = "30 seconds") -> DataFrame:
+    """Correct the windows stored at ``path`` that lack messages of ``history``, and return those changed.
+
+    The stream drops messages that come too late for their window, but the history has
+    them.  A window is written anew where its number of messages differs or it is
+    missing; all others stay as they are, so a second repair changes nothing.  The new
+    rows are kept in the new folder ``work``, with ``added`` for missing windows.
+    """
+    whole = windows.windowed_metrics(history, every)
+    stored = read_keyed(spark, path, WINDOW_KEY).select(
+        F.col("device_id").alias("of_device"), F.col("window_start").alias("start"), F.col("record_count").alias("counted"))
+    same = F.col("device_id").eqNullSafe(F.col("of_device")) & (F.col("window_start") == F.col("start"))
+    lacking = whole.join(stored, same, "left").where("counted is null or counted <> record_count")
+    lacking.select(*whole.columns, F.col("counted").isNull().alias("added")).write.parquet(work)
+    changed = spark.read.parquet(work)
+    batch = spark.read.parquet(path).agg(F.max("_batch")).first()[0]
+    _keyed_sink(path, WINDOW_KEY, "window_start", ["date"])(changed.drop("added"), batch + 1)
+    return changed
+
+
+def run_live_job(messages: DataFrame, out: str, once: bool = True, extra: Sequence[str] = ()) -> list:
     """Decode and flag one stream, fanned out to the history and the windows,
     each with its own checkpoint under ``out``."""
     return [
-        append_history(messages, f"{out}/history", f"{out}/_checkpoints/history", once),
+        append_history(messages, f"{out}/history", f"{out}/_checkpoints/history", once, extra),
         keep_windows(messages, f"{out}/windows", f"{out}/_checkpoints/windows", once=once),
     ]
 
