@@ -55,15 +55,14 @@ def brute_nearest(rows, asks, k=5):
 
 
 def test_nearest_with_ties_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", 40)
-    monkeypatch.setattr(nearest, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(nearest, "BLOCK_BYTES", 200)  # eight vectors of three components
     draw = random.Random(1)
     rows = [(i, [draw.choice((-1.5, 0.25, 1.0, 3.7)) for _ in range(3)]) for i in range(150)]
     rows += [(i, [1.0, 1.0, 1.0]) for i in range(150, 220)]
     rows += [(300, None), (301, [None, 1.0, 1.0]), (302, [math.nan] * 3), (303, [math.inf, 0.0, 0.0]), (304, []),
-             (310, [1.0, 2.0]), (311, [2.0, 2.0])]
+             (310, [1.0, 2.0]), (311, [2.0, 2.0]), (None, [9.0, 9.0, 9.0])]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, id int")
-    rows = [(r.vec_id, r.embedding) for r in table.collect()]
+    rows = [(r.vec_id, r.embedding) for r in table.collect() if r.vec_id is not None]
     found = nearest.nearest(table, F.col("vec_id") % 10 == 0).collect()
     assert {tuple(r) for r in found} == brute_nearest(rows, lambda i: i % 10 == 0)
     assert nearest.nearest(table.where("false"), F.col("vec_id") % 10 == 0).count() == 0
