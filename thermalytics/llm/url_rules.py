@@ -67,10 +67,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, key: str = "page_id", url:
                                F.substring("path", 1, length)))
                for labels, length in shapes]
     # The empty first entry keeps rows without any expression and counts repeated rows.
+    # Its prefix is none of a digest, and differs by address so that these entries spread over the tasks.
     expanded = rows.select("*", F.posexplode(F.array(F.lit(""), *fitting)).alias("nth", "expression"))
     expanded = (expanded.where("nth = 0 or expression is not null")
                 .withColumn("digest", F.when(F.col("nth") > 0, F.sha2(F.encode("expression", "UTF-8"), 256)))
-                .withColumn("prefix", F.coalesce(F.substring("digest", 1, 8), F.lit(""))))
+                .withColumn("prefix", F.coalesce(F.substring("digest", 1, 8), F.concat(F.lit("none "), F.hash("url")))))
     met = expanded.join(listed, "prefix", "left").withColumn(
         "hit", F.when(F.col("digest") == F.col("rule_digest"),
                       F.struct(F.length("rule").alias("size"), "rule", "verdict")))
