@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -32,7 +33,9 @@ TEXTS = ["", None, "a", "b", "a", "abcdefgh", "abcdefgx", "abcdefgh", "abcd", "
          "ab" * 40 + "c", "ab" * 40]
 
 
-def test_copy_groups_name_texts_by_blocks(spark):
+@pytest.mark.parametrize("frequent", [0, 2, 1024])
+def test_copy_groups_name_texts_by_blocks(spark, monkeypatch, frequent):
+    monkeypatch.setattr(exact_copies, "FREQUENT_COPIES", frequent)
     found = exact_copies.copy_groups(frame(spark, TEXTS), block=4).collect()
     assert {tuple(r) for r in found} == expected_copies(TEXTS)
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from thermalytics.llm.staging import stage
 
 BLOCK_CHARS = 4096
+#: A text is frequent if it has more copies than this and they make up more than one in MAX_FREQUENT
+#: rows, so there are never more than MAX_FREQUENT frequent texts.
+FREQUENT_COPIES, MAX_FREQUENT = 1024, 65536
 
 
 def _shared(keys: DataFrame) -> DataFrame | None:
@@ -58,6 +61,21 @@ def _named(rows: DataFrame, keys: Column, fingerprint: Callable[[Column], Column
     return rows.drop("keys", "names").join(names, ["row", "tag"]).drop("tag")
 
 
+def _with_groups(named: DataFrame) -> DataFrame:
+    """``named`` with keep_id and group_size of each row's text.
+
+    The few frequent texts are sent to the rows, so that no task gets all copies of one of them.
+    """
+    name = ["chars", "mark", "place"]
+    groups = stage(named.groupBy(*name).agg(F.max("row").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                   "copy-groups")
+    rows = groups.agg(F.sum("group_size")).first()[0] or 0
+    frequent = F.col("group_size") > max(FREQUENT_COPIES, rows // MAX_FREQUENT)
+    hot = F.broadcast(groups.where(frequent))
+    return named.join(hot, name).unionByName(
+        named.join(hot, name, "left_anti").join(groups.where(~frequent), name))
+
+
 def copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", block: int = BLOCK_CHARS,
                 fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """One row per document: key, keep_id, group_size, kept, text_sha256.
@@ -92,9 +110,7 @@ def copy_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", blo
         named = named.unionByName(part)
     named = named.select("row", "digest", "chars", F.col("names")[0]["mark"].alias("mark"),
                          F.col("names")[0]["place"].alias("place"))
-    groups = named.groupBy("chars", "mark", "place").agg(
-        F.max("row").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return named.join(groups, ["chars", "mark", "place"]).select(
+    return _with_groups(named).select(
         F.col("row").alias(key), "keep_id", "group_size", (F.col("row") == F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
