@@ -217,6 +217,18 @@ def test_delivery(spark, odd):
     assert not any(r.complete for r in missing if r.points_due)
 
 
+def test_delivery_check_reads_the_messages_once(spark, tmp_path):
+    value = '{"timestamp": "2024-03-01T10:00:00", "GPU Temperature": 50.0}'
+    (spark.createDataFrame([("d", value, 0, 1), ("d", value, 0, 2), ("d", "{", 0, 3)], "key string, value string, partition int, offset long")
+     .selectExpr("cast(key as binary) key", "cast(value as binary) value", "partition", "offset", "timestamp '2024-03-01' timestamp")
+     .write.parquet(f"{tmp_path}/topic"))
+    messages = spark.read.parquet(f"{tmp_path}/topic")
+    history = spark.createDataFrame([], flagged_history(messages).schema)
+    found = delivery_check(messages, {"gpu_temperature": "temp", "gpu_load": "load"}, history, None)
+    assert [tuple(r) for r in found.collect()] == [("d", 3, 1, 0, 1, 0, False)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_store_from_archives_equals_that_from_logs(spark, request, which):
     root = request.getfixturevalue(which)

@@ -118,18 +118,16 @@ def delivery_check(messages: DataFrame, fields: dict[str, str], history: DataFra
     for an empty store, the latest value of each field (reading column -> field) and
     time.  Both are counted as they are stored.
     """
-    decoded = decode_messages(messages)
-    due = readings_by_field(decoded.where("status = 'ok'"), fields, ["device_id", "ts"]).distinct()
-    counts = [decoded.select("device_id", F.lit("messages").alias("what")),
-              decoded.where("status <> 'ok'").select("device_id", F.lit("rejected").alias("what")),
-              history.select("device_id", F.lit("history_rows").alias("what")),
-              due.select("device_id", F.lit("points_due").alias("what"))]
-    if points is not None:
-        counts.append(points.select("device_id", F.lit("points_stored").alias("what")))
-    every = counts[0]
-    for part in counts[1:]:
-        every = every.unionByName(part)
+    # Every message is decoded once; one of a device and second with a reading makes that point due.
+    sent = decode_messages(messages).groupBy("device_id", "ts").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("status") != "ok").alias("rejected"),
+        *(F.max(F.col(reading).isNotNull().cast("long")).alias(field) for reading, field in fields.items()))
+    due = sum((F.col(field) for field in fields.values()), F.lit(0).cast("long"))
+    every = sent.select("device_id", "messages", "rejected", due.alias("points_due")).unionByName(
+        history.select("device_id", F.lit(1).cast("long").alias("history_rows")), allowMissingColumns=True)
+    points = history.limit(0) if points is None else points
+    every = every.unionByName(points.select("device_id", F.lit(1).cast("long").alias("points_stored")), allowMissingColumns=True)
     names = ("messages", "rejected", "history_rows", "points_due", "points_stored")
-    found = every.groupBy("device_id").agg(*(F.count_if(F.col("what") == name).alias(name) for name in names))
+    found = every.groupBy("device_id").agg(*(F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in names))
     complete = (F.col("history_rows") == F.col("messages") - F.col("rejected")) & (F.col("points_stored") == F.col("points_due"))
     return found.where("messages > 0").withColumn("complete", complete)
