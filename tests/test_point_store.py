@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from thermalytics.operators.points import resolve_latest
 from thermalytics.plans.logs import log_point_batch
 from thermalytics.sinks.compaction import compact_points
 from thermalytics.sinks.point_store import read_store, upsert_points
@@ -55,3 +56,10 @@ def test_compaction_keeps_current_points_and_settles(spark, odd):
         return sorted(current_points(rows).collect())
 
     assert current(once) == current(writes)
+
+
+def test_equal_orders_do_not_depend_on_the_rows_order(spark):
+    writes = [("m", "d", "f", T, 1.0, 1), ("m", "d", "f", T, 2.0, 1)]  # made up
+    for rows in (writes, writes[::-1]):
+        points = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+        assert [r.value for r in resolve_latest(points, ["field"], "write_seq", ["value", "write_seq"]).collect()] == [2.0]

@@ -83,10 +83,14 @@ def canonical_fields(points: DataFrame, catalog: DataFrame | None = None) -> Dat
 
 def resolve_latest(points: DataFrame, key: Sequence[str], order: Column | str,
                    keep: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the ``keep`` columns of the row with the greatest ``order``."""
+    """One row per ``key``: the ``keep`` columns of the row with the greatest ``order``.
+
+    The order leads the struct that is compared, so that each row is sorted and
+    shuffled with one copy of it, kept or not; it is never null.
+    """
     o = F.col(order) if isinstance(order, str) else order
-    agg = points.groupBy(*key).agg(F.max_by(F.struct(*keep), o).alias("_r"))
-    return agg.select(*key, "_r.*")
+    agg = points.groupBy(*key).agg(F.max(F.struct(o.alias("_order"), *(c for c in keep if c != order))).alias("_r"))
+    return agg.select(*key, *(F.col("_r")["_order" if c == order else c].alias(c) for c in keep))
 
 
 def _escape_key(c: Column) -> Column:
