@@ -51,3 +51,20 @@ def test_logs_of_one_name_are_archived_apart(spark, tmp_path):
     archive_messages(line_messages(lines), str(tmp_path / "archive"))
     found = spark.read.text(str(tmp_path / "archive")).collect()
     assert {r.device_id: str(ord(r.device_id)) in r.value for r in found} == {"a": True, "b": True}
+
+
+def test_archive_reads_its_messages_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(f"device_id=d/{name}.txt", i, "{}") for name in "ab" for i in range(3)]  # made up
+    messages = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    archive_messages(messages.mapInPandas(count, messages.schema), f"{tmp_path}/archive")
+    stored = spark.read.text(f"{tmp_path}/archive").groupBy("source_file", "value").count().collect()
+    assert {(r.source_file, r.value, r["count"]) for r in stored} == {
+        (name, f'{{"source_file":"{name}","record_count":3,"record":{{}}}}', 3) for name in "ab"}
+    assert seen.value == len(rows)

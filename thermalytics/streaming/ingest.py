@@ -12,7 +12,7 @@ whole-file text reads guarantee.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermalytics.operators import logparse as L
@@ -52,14 +52,16 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 def archive_messages(messages: DataFrame, path: str) -> None:
     """Archive accepted lines per device and file, each with the file's name and record count."""
-    source = L.session_of(F.col("file_path"))
-    counts = messages.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    archived = messages.join(counts, "file_path").select(
-        L.device_of(F.col("file_path")).alias("device_id"), source.alias("source_file"),
-        F.concat(F.lit('{"source_file":'), L.json_text(source), F.lit(',"record_count":'),
+    path_of = F.col("file_path")
+    named = messages.select("file_path", "value", L.device_of(path_of).alias("device_id"), L.session_of(path_of).alias("source_file"))
+    # The records of a file meet once, to be counted and written.
+    count = F.count(F.lit(1)).over(Window.partitionBy("device_id", "source_file", "file_path"))
+    archived = named.repartition("device_id", "source_file").withColumn("_n", count).select(
+        "device_id", "source_file",
+        F.concat(F.lit('{"source_file":'), L.json_text(F.col("source_file")), F.lit(',"record_count":'),
                  F.col("_n").cast("string"), F.lit(',"record":'), F.col("value"),
                  F.lit("}")).alias("value"))
-    (archived.repartition("device_id", "source_file").write.mode("overwrite").option("compression", "gzip")
+    (archived.write.mode("overwrite").option("compression", "gzip")
      .partitionBy("device_id", "source_file").text(path))
 
 
