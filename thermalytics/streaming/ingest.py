@@ -80,7 +80,6 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
         pts = L.log_points(lines).select(
             F.lit("gpu_metrics").alias("measurement"), "device_id", "field", "ts", "value",
             F.struct(F.lit(batch_id).alias("batch"), "file_path", "line_no").alias("source"))
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
         upsert_points(spark, pts, f"{out}/gpu_metrics", order="source")
 
         # Session points tagged with the session's scenario.
@@ -90,7 +89,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
                       key=["measurement", "device_id", "scenario", "field", "ts"], order="batch")
 
         # Hourly rollup of the few dates this batch touched; the store is not read for others.
-        dates = [r.date for r in pts.select(F.to_date("ts").alias("date")).distinct().collect()]
+        dates = [r.date for r in samples.select(F.to_date("ts").alias("date")).distinct().collect()]
         store = read_store(spark, f"{out}/gpu_metrics", order="source")
         if store is not None:  # None until some file has brought a numeric reading
             rollup = (hourly_rollup(store.where(F.col("date").isin(dates)))
@@ -105,7 +104,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
             F.col("records_parsed").alias("records"), "scenario")
         ledger.write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
         results.write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
-        for df in (pts, results, samples):
+        for df in (results, samples):
             df.unpersist()
     finally:
         lines.unpersist()
