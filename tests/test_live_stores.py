@@ -1,6 +1,7 @@
 """Landing scans, the live store's upkeep, live spikes and stored summaries.  All rows and files are made up for the tests."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from thermalytics.operators.messages import delivery_check
 from thermalytics.operators.points import record_points
 from thermalytics.plans import logs, points, topic
 from thermalytics.plans.reference import reference_sql
+from thermalytics.session import empty_files
 from thermalytics.sinks.live_store import LiveStore
 from thermalytics.sinks.summaries import read_summaries, renew_summaries
 from thermalytics.sources.archive import read_any_records
@@ -47,6 +49,16 @@ def test_scans_of_a_folder(spark, tmp_path):
         ("new.txt", "new"), ("device_id=a/log 1+2 50%.txt", "stale"), ("device_id=b/ü.txt", "stale")}
 
 
+def test_listing_takes_no_process_for_each_file(spark, tmp_path):
+    for number in range(2000):
+        (tmp_path / f"folder {number % 3}").mkdir(exist_ok=True)
+        (tmp_path / f"folder {number % 3}" / f"{number}.txt").write_bytes(b"" if number == 7 else b"x")
+    began = time.monotonic()
+    found = empty_files(spark, str(tmp_path), "*.txt*")
+    assert [path for path, _ in found] == ["folder 1/7.txt"] and time.monotonic() - began < 4
+
+
+
 def batch(spark, *rows):
     full = [("gpu_metrics", d, "f", at(s), float(v), a) for d, s, v, a in rows]
     return spark.createDataFrame(full, "measurement string, device_id string, field string, ts timestamp, value double, arrival long")
