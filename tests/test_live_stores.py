@@ -258,3 +258,12 @@ def test_archives_in_both_layouts_with_unknown_sensors(spark, tmp_path):
         assert found.count() == 2
         point, = record_points(found).collect()
         assert (point.device_id, point.field, point.value, point.source.record_no) == ("a", "new_sensor", 7, 0)
+
+
+def test_record_points_read_path_and_date_once_a_record(spark):
+    records = spark.sql("""SELECT 'device_id=a/x' AS file_path, 0 AS record_no,
+                           from_json('{"Date": "2024-03-01 10:00:00", "Load": 7}', 'map<string, variant>') AS record FROM range(1)""")
+    points = record_points(records)
+    for_each_cell, _, _ = points._jdf.queryExecution().analyzed().toString().partition("Generate explode")
+    assert "device_id=" not in for_each_cell and "yyyy-MM-dd" not in for_each_cell
+    assert [(p.device_id, p.field, p.value) for p in points.collect()] == [("a", "load", 7)]

@@ -51,12 +51,14 @@ def record_points(records: DataFrame, measurement: str = MEASUREMENT) -> DataFra
     orders the points for upserts: the greatest file, then its last record.
     """
     ts = parse_log_date(F.try_variant_get(F.col("record")["Date"], "$", "string"))
-    cells = records.select("file_path", "record_no", ts.alias("ts"), F.explode("record").alias("name", "cell")).where("ts is not null")
+    # What holds for a whole record is worked out before its cells become rows.
+    dated = records.select(device_of(F.col("file_path")).alias("device_id"), ts.alias("ts"),
+                           F.struct("file_path", "record_no").alias("source"), "record").where("ts is not null")
+    cells = dated.select("device_id", "ts", "source", F.explode("record").alias("name", "cell"))
     number = F.when(F.schema_of_variant("cell").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get("cell", "$", "double"))
     return cells.where(F.col("name") != "Date").select(
-        F.lit(measurement).alias("measurement"), device_of(F.col("file_path")).alias("device_id"),
-        generic_name_col(F.col("name")).alias("field"), "ts", number.alias("value"),
-        F.struct("file_path", "record_no").alias("source")).where("value is not null")
+        F.lit(measurement).alias("measurement"), "device_id", generic_name_col(F.col("name")).alias("field"), "ts",
+        number.alias("value"), "source").where("value is not null")
 
 
 def canonical_fields(points: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
