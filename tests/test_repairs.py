@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_ingest_stream import HEADER, write_log
 from thermalytics.functions import cells
-from thermalytics.operators import messages
+from thermalytics.operators import messages, sessions
 from thermalytics.operators.points import line_protocol
 from thermalytics.plans import topic
 from thermalytics.sinks.point_store import read_store, upsert_points
@@ -115,3 +115,13 @@ def test_reports_of_the_live_history_go_where_the_caller_says(spark, sf0001):
     assert daily.agg(F.sum("record_count")).first()[0] == decoded
     for name in ("daily_statistics", "hourly_patterns", "temperature_spikes", "correlations", "summary"):
         assert spark.read.parquet(f"{out}/{name}").columns
+
+
+def test_last_reading_of_every_field_is_tagged_from_whole_rows(spark):
+    # Made-up samples: the last one of the time lacks a load.
+    samples = spark.sql("""SELECT 'd' AS device_id, 's' AS session_id, seq, TIMESTAMP '2024-03-01 10:00:00' AS ts, gpu_load, gpu_clock
+                           FROM VALUES (1L, 10D, 100D), (2L, 20D, 200D), (3L, NULL, 300D) AS t (seq, gpu_load, gpu_clock)""")
+    labels = spark.sql("SELECT 'd' AS device_id, 's' AS session_id, 'idle' AS scenario")
+    points = sessions.tag_sessions(samples, labels, ["gpu_load", "gpu_clock"])
+    assert {(p.field, p.value) for p in points.collect()} == {("gpu_load", 20), ("gpu_clock", 300)}
+    assert "Expand" not in points._jdf.queryExecution().optimizedPlan().toString()

@@ -124,10 +124,11 @@ def tag_sessions(samples: DataFrame, labels: DataFrame,
     """
     rows = samples.filter(F.col("ts").isNotNull()).select(*SESSION_KEY, "seq", "ts", *fields)
     tagged = rows.join(labels.select(*SESSION_KEY, "scenario"), list(SESSION_KEY), "inner")
-    long = tagged.unpivot(["device_id", "scenario", "seq", "ts"], list(fields), "field", "value")
-    long = long.filter(F.col("value").isNotNull())
-    store = long.groupBy("device_id", "scenario", "field", "ts").agg(
-        F.max_by("value", "seq").alias("value"))
+    # A row holds all readings of its time until the last ones are found, so that tasks keep few keys.
+    last = tagged.groupBy("device_id", "scenario", "ts").agg(*(
+        F.struct(F.lit(f).alias("field"), F.max_by(f, F.when(F.col(f).isNotNull(), F.col("seq"))).alias("value"),
+                 F.max(F.col(f).isNotNull()).alias("known")).alias(f) for f in fields))
+    store = last.select("device_id", "scenario", "ts", F.inline(F.array(*fields))).where("known")
     return store.select(F.lit(measurement).alias("measurement"), "device_id", "scenario",
                         "field", "ts", "value")
 

@@ -52,8 +52,8 @@ def tag_sessions(spark: SparkSession, root: str) -> DataFrame:
     store = run_folder(spark, "session-points")
     key = ["measurement", "device_id", "scenario", "field", "ts"]
     points = session_points(spark, root)
-    upsert_points(spark, points.withColumn("written_at", F.current_timestamp()), store, key, "written_at")
-    return read_store(spark, store, key, "written_at").select(*points.columns)
+    upsert_points(spark, points.withColumn("written_at", F.current_timestamp()), store, key, "written_at", resolved=True)
+    return read_store(spark, store, key, "written_at", combine=False).select(*points.columns)
 
 
 def scenario_distribution(spark: SparkSession, root: str) -> DataFrame:

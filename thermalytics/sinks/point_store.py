@@ -23,11 +23,13 @@ PARTITIONS = ("measurement", "date")
 
 
 def read_store(spark: SparkSession, store: str, key: Sequence[str] = POINT_KEY,
-               order: str = "write_seq") -> DataFrame | None:
+               order: str = "write_seq", combine: bool = True) -> DataFrame | None:
     """Current content: for each ``key`` the row with the greatest ``order``; None before the first load.
 
     The partition columns depend on the key, so filters on those that belong to
-    it, and on ``date`` when a query adds one, skip whole folders.
+    it, and on ``date`` when a query adds one, skip whole folders.  Without ``combine``
+    tasks pass on what they read as it comes: where few keys repeat, sorting it first would
+    only take memory, and more of it the larger the files are.
     """
     if not exists(spark, store):
         return None
@@ -38,27 +40,30 @@ def read_store(spark: SparkSession, store: str, key: Sequence[str] = POINT_KEY,
             return None
         raise
     keys = [*key, *(c for c in PARTITIONS if c in writes.columns and c not in key)]
+    if not combine:
+        writes = writes.repartition(*keys)
     return resolve_latest(writes, keys, order, [c for c in writes.columns if c not in keys])
 
 
 def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
-                  key: Sequence[str] = POINT_KEY, order: str = "write_seq") -> None:
+                  key: Sequence[str] = POINT_KEY, order: str = "write_seq", resolved: bool = False) -> None:
     """Load ``batch`` into the point store at ``store``; the greatest ``order`` wins."""
-    upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS)
+    upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS, resolved=resolved)
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
                  order: str, time_col: str | None = "ts",
-                 partitions: Sequence[str] = PARTITIONS) -> None:
+                 partitions: Sequence[str] = PARTITIONS, resolved: bool = False) -> None:
     """Add ``batch`` to the Parquet table at ``path``, one row per ``key``.
 
     With ``time_col`` a ``date`` column is derived from it; ``partitions`` must be
     functions of the key so that a key always lands in the same partition.  Rows
     are rebalanced by the partition columns, so that small partitions get one
-    file and large ones several.  An empty batch adds nothing.
+    file and large ones several.  An empty batch adds nothing.  A ``resolved`` batch
+    has one row per key already, as a grouping by the key makes it, and isn't sorted for it again.
     """
     if time_col is not None:
         batch = batch.withColumn("date", F.to_date(time_col))
-    rows = resolve_latest(batch, key, order, [c for c in batch.columns if c not in key])
+    rows = batch if resolved else resolve_latest(batch, key, order, [c for c in batch.columns if c not in key])
     (rows.select(*batch.columns).hint("rebalance", *partitions)
      .write.mode("append").partitionBy(*partitions).parquet(path))
