@@ -76,9 +76,12 @@ TAGGED_KEY = ("measurement", "device_id", "scenario", "field", "ts")
 
 
 def store_tagged_points(spark: SparkSession, points: DataFrame, store: str) -> None:
-    """Store session points in one folder for each scenario and day, so that selections read only theirs."""
+    """Store session points in one folder for each scenario and day, so that selections read only theirs.
+
+    ``points`` has one row per key, as tagging makes them.
+    """
     upsert_table(spark, points.withColumn("written_at", F.current_timestamp()), store, TAGGED_KEY, "written_at",
-                 partitions=["scenario", "date"])
+                 partitions=["scenario", "date"], resolved=True)
 
 
 def hot_days(points: DataFrame, scenario: str, field: str, limit: float, now: str, days: int,
@@ -99,5 +102,5 @@ def hot_gaming_days(spark: SparkSession, root: str) -> DataFrame:
     """The days of the last month on which gaming sessions ran above 85 degrees."""
     store = run_folder(spark, "tagged-points")
     store_tagged_points(spark, session_points(spark, root), store)
-    points = read_store(spark, store, TAGGED_KEY, "written_at")
+    points = read_store(spark, store, TAGGED_KEY, "written_at", combine=False)
     return hot_days(points, "gaming", "gpu_temperature", 85, "2024-04-01 00:00:00", 30, {"max_value": "max_temperature"})
