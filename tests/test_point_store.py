@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from thermalytics.operators.points import resolve_latest
 from thermalytics.plans.logs import log_point_batch
 from thermalytics.sinks.compaction import compact_points
-from thermalytics.sinks.point_store import read_store, upsert_points
-from thermalytics.sources.points import current_points
+from thermalytics.sinks.point_store import latest_by_day, read_store, upsert_points
+from thermalytics.sources.points import POINT_KEY, current_points
 
 SCHEMA = "measurement string, device_id string, field string, ts timestamp, value double, write_seq long"
 T = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -63,3 +63,29 @@ def test_equal_orders_do_not_depend_on_the_rows_order(spark):
     for rows in (writes, writes[::-1]):
         points = spark.createDataFrame(rows, SCHEMA).coalesce(1)
         assert [r.value for r in resolve_latest(points, ["field"], "write_seq", ["value", "write_seq"]).collect()] == [2.0]
+
+
+def test_points_of_one_measurement_are_stored_as_any_others(spark):
+    # Made up: a null device, repeated and equal writes, and two days.
+    writes = [("m", d, "f", T + dt.timedelta(days=day), float(value), order)
+              for d in ("d", None) for day in (0, 1) for value, order in ((1, 1), (3, 2), (2, 2))]
+    batch = spark.createDataFrame(writes, SCHEMA)
+    found = []
+    for named in ({}, {"measurement": "m"}):
+        store = tempfile.mkdtemp(prefix="store-") + "/points"
+        upsert_points(spark, batch.limit(0), store, **named)
+        assert read_store(spark, store) is None
+        for _ in range(2):
+            upsert_points(spark, batch, store, **named)
+            rows = read_store(spark, store).select(*batch.columns, "date").collect()
+            found.append(sorted(rows, key=str))
+    assert len(found[0]) == 4 and {r.value for r in found[0]} == {3.0}
+    assert all(rows == found[0] for rows in found)
+
+
+def test_points_of_one_measurement_are_sorted_once(spark):
+    batch = spark.createDataFrame([("m", "d", "f", T, 1.0, 1)], SCHEMA)
+    # The store's folders need their rows in this order.
+    rows = latest_by_day(batch, "m", POINT_KEY, "write_seq").sortWithinPartitions("measurement", "date")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Exchange ")) == (1, 1)

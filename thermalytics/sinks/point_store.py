Log ingest: sort the points of a load once

Symptom: log_ingest_job spills to disk, since its tasks hold more exploded points than fit in their memory.
Evidence: 300,000 lines become 8.9 million points, which were sorted before the first shuffle, after it, and again to be written by day. Session points and hourly means were grouped by their key a second time.
Fix: A load of one measurement is dealt out once, by day and device, and the sort that finds the last writes is also the order in which they are written. Points that are one per key already are stored as they are, and the rollup shuffles what it reads without sorting whole files first. A device's day is the most that has to meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2354 -> 2295 s, shuffle 8.35 -> 6.39 GB, spill 1.57 -> 0.00 GB, read 6.10 -> 6.03 GB, longest task 57 -> 37 s, peak JVM execution memory of a task 1174 -> 638 MB; at 6 GB of input CPU 15449 -> 10087 s, shuffle 61.96 -> 41.30 GB, spill 38.71 -> 6.95 GB, read 45.64 -> 39.95 GB, longest task 84 -> 48 s, peak JVM execution memory of a task 1409 -> 772 MB; with hot keys, at 1 GB of input CPU 2318 -> 2189 s, shuffle 8.35 -> 6.39 GB, spill 1.57 -> 0.00 GB, read 6.12 -> 6.19 GB, longest task 52 -> 34 s, peak JVM execution memory of a task 1174 -> 638 MB.

@@ -46,14 +46,32 @@ def read_store(spark: SparkSession, store: str, key: Sequence[str] = POINT_KEY,
 
 
 def upsert_points(spark: SparkSession, batch: DataFrame, store: str,
-                  key: Sequence[str] = POINT_KEY, order: str = "write_seq", resolved: bool = False) -> None:
-    """Load ``batch`` into the point store at ``store``; the greatest ``order`` wins."""
-    upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS, resolved=resolved)
+                  key: Sequence[str] = POINT_KEY, order: str = "write_seq", resolved: bool = False,
+                  measurement: str | None = None) -> None:
+    """Load ``batch`` into the point store at ``store``; the greatest ``order`` wins.
+
+    Name the ``measurement`` if the whole batch belongs to it.  Then all points of a device's
+    day go to one task, which sorts them once, both to find the last writes and to write them.
+    """
+    if measurement is None:
+        upsert_table(spark, batch, store, key, order, time_col="ts", partitions=PARTITIONS, resolved=resolved)
+        return
+    upsert_table(spark, latest_by_day(batch, measurement, key, order), store, key, order, time_col=None,
+                 partitions=PARTITIONS, resolved=True, placed=True)
+
+
+def latest_by_day(batch: DataFrame, measurement: str, key: Sequence[str], order: str) -> DataFrame:
+    """The last write of each ``key``, with its ``date``; each task has whole days of a device, one day after the other."""
+    # A constant among the keys, or another first key than the day, would have the points sorted again.
+    keys = ["date", *(c for c in key if c != "measurement")]
+    days = batch.drop("measurement").withColumn("date", F.to_date("ts")).repartition("date", "device_id")
+    latest = resolve_latest(days, keys, order, [c for c in days.columns if c not in keys])
+    return latest.withColumn("measurement", F.lit(measurement))
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
                  order: str, time_col: str | None = "ts",
-                 partitions: Sequence[str] = PARTITIONS, resolved: bool = False) -> None:
+                 partitions: Sequence[str] = PARTITIONS, resolved: bool = False, placed: bool = False) -> None:
     """Add ``batch`` to the Parquet table at ``path``, one row per ``key``.
 
     With ``time_col`` a ``date`` column is derived from it; ``partitions`` must be
@@ -61,9 +79,10 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
     are rebalanced by the partition columns, so that small partitions get one
     file and large ones several.  An empty batch adds nothing.  A ``resolved`` batch
     has one row per key already, as a grouping by the key makes it, and isn't sorted for it again.
+    The rows of a ``placed`` batch are written by the tasks that have them.
     """
     if time_col is not None:
         batch = batch.withColumn("date", F.to_date(time_col))
     rows = batch if resolved else resolve_latest(batch, key, order, [c for c in batch.columns if c not in key])
-    (rows.select(*batch.columns).hint("rebalance", *partitions)
-     .write.mode("append").partitionBy(*partitions).parquet(path))
+    rows = rows.select(*batch.columns)
+    (rows if placed else rows.hint("rebalance", *partitions)).write.mode("append").partitionBy(*partitions).parquet(path)

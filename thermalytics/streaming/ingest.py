@@ -78,23 +78,22 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int)
 
         # Every numeric reading as a point under its generic name.
         pts = L.log_points(lines).select(
-            F.lit("gpu_metrics").alias("measurement"), "device_id", "field", "ts", "value",
-            F.struct(F.lit(batch_id).alias("batch"), "file_path", "line_no").alias("source"))
-        upsert_points(spark, pts, f"{out}/gpu_metrics", order="source")
+            "device_id", "field", "ts", "value", F.struct(F.lit(batch_id).alias("batch"), "file_path", "line_no").alias("source"))
+        upsert_points(spark, pts, f"{out}/gpu_metrics", order="source", measurement="gpu_metrics")
 
         # Session points tagged with the session's scenario.
         labels = results.select("device_id", "session_id", "scenario")
         tagged = S.tag_sessions(samples, labels).withColumn("batch", F.lit(batch_id))
         upsert_points(spark, tagged, f"{out}/gpu_sessions",
-                      key=["measurement", "device_id", "scenario", "field", "ts"], order="batch")
+                      key=["measurement", "device_id", "scenario", "field", "ts"], order="batch", resolved=True)
 
         # Hourly rollup of the few dates this batch touched; the store is not read for others.
         dates = [r.date for r in samples.select(F.to_date("ts").alias("date")).distinct().collect()]
-        store = read_store(spark, f"{out}/gpu_metrics", order="source")
+        store = read_store(spark, f"{out}/gpu_metrics", order="source", combine=False)
         if store is not None:  # None until some file has brought a numeric reading
             rollup = (hourly_rollup(store.where(F.col("date").isin(dates)))
                       .withColumn("measurement", F.lit("gpu_metrics_daily")).withColumn("batch", F.lit(batch_id)))
-            upsert_points(spark, rollup, f"{out}/gpu_metrics_daily", order="batch")
+            upsert_points(spark, rollup, f"{out}/gpu_metrics_daily", order="batch", resolved=True)
 
         # One ledger row per file, with the digest that the next run's file gate compares.
         ledger = results.join(content_digests(lines), "file_path").select(
