@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from thermalytics.operators.ledger import file_change_gate
 from thermalytics.plans.logs import upload_ingest_job
+from thermalytics.sinks.point_store import upsert_points
 from thermalytics.streaming.uploads import current_points, ingest_uploads, upload_ledger, upload_report
 
 HEADER = "Date,GPU Temperature [°C],GPU Load [%],\n"
@@ -100,3 +101,23 @@ def test_every_new_upload_is_archived(spark):
     assert {r.source_file: r["count"] for r in archived} == {"20240301_100000_Log a": 1, "20240301_100100_Log a": 2}
     assert current_points(spark, out).where("measurement = 'gpu_metrics'").count() == 4
     assert upload_ledger(spark, out).where("s3_key is null").count() == 0
+
+
+def test_each_measurement_is_loaded_by_itself(spark, monkeypatch):
+    loads = []
+
+    def load(*args, measurement=None, **options):
+        loads.append(measurement)
+        upsert_points(*args, measurement=measurement, **options)
+
+    monkeypatch.setattr("thermalytics.streaming.uploads.upsert_points", load)
+    out = tempfile.mkdtemp(prefix="uploads-")
+    again = ONE.replace("50,90", "60,")  # the same second once more, without a load
+    rows = [(path, bytearray((HEADER + ONE + again + TWO).encode())) for path in ("device_id=d/Log a.txt", "no device/Log a.txt")]
+    ingest_uploads(spark, spark.createDataFrame(rows, "path string, content binary"), out)
+    assert loads == ["gpu_metrics", "gpu_sessions"]
+    points = current_points(spark, out).collect()
+    for measurement in loads:
+        for device in ("d", None):
+            values = [p.value for p in points if (p.measurement, p.device_id) == (measurement, device)]
+            assert sorted(values) == [51, 60, 90, 95]

Uploaded logs: load each measurement by itself and sort its points once

Symptom: upload_ingest_job spills to disk while it loads the points of new uploads.
Evidence: Readings and session points went to the store as one batch, which was sorted before the first shuffle, after it, and again to be written by day. One task held up to 449 MB.
Fix: The two measurements are loaded one after the other, so that each point is shuffled once and sorted once, in the order in which it is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1840 -> 1667 s, shuffle 5.07 -> 3.36 GB, spill 0.81 -> 0.00 GB, read 3.32 -> 3.65 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 2022 -> 738 MB; at 6 GB of input CPU 8875 -> 8624 s, shuffle 34.08 -> 20.10 GB, spill 5.29 -> 0.00 GB, read 19.98 -> 21.93 GB, longest task 83 -> 77 s, peak JVM execution memory of a task 2057 -> 738 MB; with hot keys, at 1 GB of input CPU 1683 -> 1864 s, shuffle 5.07 -> 3.36 GB, spill 0.84 -> 0.00 GB, read 3.32 -> 3.65 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 2089 -> 738 MB.

@@ -88,12 +88,12 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, out: str) -> None:
     file_results(lines, samples).write.parquet(f"{work}/results")
     results = spark.read.parquet(f"{work}/results")
     scenarios = results.select("file_path", "scenario")
-    readings = L.log_points(lines).withColumn("measurement", F.lit("gpu_metrics"))
     session_points = (samples.withColumnRenamed("seq", "line_no")
                       .unpivot(["device_id", "ts", "file_path", "line_no"], list(SESSION_FIELDS), "field", "value")
-                      .where("value is not null").withColumn("measurement", F.lit("gpu_sessions")))
-    points = readings.unionByName(session_points).join(scenarios, "file_path").withColumn("run", F.lit(run))
-    upsert_points(spark, points, f"{out}/points", key=[*POINT_KEY, "file_path"], order="line_no")
+                      .where("value is not null"))
+    for measurement, readings in (("gpu_metrics", L.log_points(lines)), ("gpu_sessions", session_points)):
+        points = readings.join(scenarios, "file_path").withColumn("run", F.lit(run))
+        upsert_points(spark, points, f"{out}/points", key=[*POINT_KEY, "file_path"], order="line_no", measurement=measurement)
 
     entries = uploads.join(results.withColumnRenamed("file_path", "path").drop("device_id"), "path", "left")
     entries.select(
