@@ -248,6 +248,11 @@ def test_store_from_archives_equals_that_from_logs(spark, request, which):
         max(ts) AS last_ts, avg(value) AS mean_value FROM ({reference_sql("bulk_points_load")}) GROUP BY ALL"""))
 
 
+def test_reloaded_points_are_sorted_once_when_read(spark, sf0001):
+    plan = logs.archive_reload_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_archives_in_both_layouts_with_unknown_sensors(spark, tmp_path):
     records = ['{"Date":"2024-03-01 10:00:00","New Sensor":7,"Text":"12","None":null}', '{"Date":"bad","New Sensor":8}']
     for layout, text in (("array", f"[{records[0]},\n {records[1]}]"), ("lines", "\n".join(records) + "\n")):
